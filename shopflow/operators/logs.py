@@ -26,8 +26,11 @@ def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     (all null for a line that is not one complete JSON object), ``is_json``,
     ``kind`` (the tagged union's key), ``is_logout`` and ``event_time``.
     """
-    env = lj.envelope(F.col(line_col))
-    decoded = lines.withColumn("_env", env).withColumn("is_json", lj.is_json_object(F.col("_env")))
+    # The envelope is emitted by a one-row generator: filters written later
+    # on decoded fields cannot be pushed below a Generate, so each line is
+    # parsed exactly once (and after any repartition of the scan).
+    env = F.inline(F.array(F.struct(lj.envelope(F.col(line_col)).alias("_env"))))
+    decoded = lines.select("*", env).withColumn("is_json", lj.is_json_object(F.col("_env")))
     fields = [F.when(F.col("is_json"), F.col("_env")[f]).alias(f) for f in ENVELOPE_FIELDS]
     return (
         decoded.select("*", *fields)

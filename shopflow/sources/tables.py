@@ -16,14 +16,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before CPU-heavy decoding.
+
+    A scan splits at Parquet row groups, so a small table stored as one row
+    group is read by a single task.  Large inputs already have many splits
+    and are returned unchanged (no shuffle); only scans with fewer splits
+    than the cluster's parallelism are spread round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Server-log lines: line_id, file_name, arrived_at, line_no, line."""
-    return read_table(spark, tables_dir, "log_lines")
+    return spread(read_table(spark, tables_dir, "log_lines"))
 
 
 def txn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction CSV lines: line_id, file_name, arrived_at, line_no, text."""
-    return read_table(spark, tables_dir, "txn_lines")
+    return spread(read_table(spark, tables_dir, "txn_lines"))
 
 
 def shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,4 +47,4 @@ def shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message-topic records in the shape a Kafka source delivers them."""
-    return read_table(spark, tables_dir, "topic_messages")
+    return spread(read_table(spark, tables_dir, "topic_messages"))
