@@ -1,0 +1,85 @@
+"""Stop-and-resume runs of the live jobs, replayed in batch.
+
+A live job stopped after micro-batch k and restarted on its checkpoint must
+emit exactly what one unbroken run emits.  These jobs split the input at the
+middle micro-batch, replay the first run, derive the state it leaves (stored
+session counts, carts) from its own output, and start the second run from
+that state, so the union of both runs can be checked against the unbroken
+replay.  The split point comes from the small table of arrival times, so
+nothing is collected to the driver.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shopflow.operators import batches, carts, logs, messages, sessions, transactions
+from shopflow.plans.common import typed_transactions
+from shopflow.sources import tables
+
+
+def _split_batches(raw: DataFrame) -> DataFrame:
+    """Arrival batches with ``first_run``: true up to the middle batch."""
+    arrivals = batches.arrival_batches(raw)
+    half = F.floor(F.max("batch_id").over(Window.partitionBy(F.lit(0))) / 2)
+    return arrivals.withColumn("first_run", F.col("batch_id") <= half)
+
+
+def _decoded_split(spark, tables_dir):
+    raw = tables.log_lines(spark, tables_dir)
+    return batches.with_batch_id(logs.decode_lines(raw), _split_batches(raw))
+
+
+def session_updates_resumed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session changelog of a run stopped at the middle batch and resumed from its state."""
+    lines = _decoded_split(spark, tables_dir)
+    first = sessions.session_changelog(lines.where("first_run"))
+    state = sessions.stored_sessions(first)
+    second = sessions.session_changelog(lines.where(~F.col("first_run")), initial=state)
+    return first.unionByName(second)
+
+
+def cart_updates_resumed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cart changelog of a run stopped at the middle batch and resumed from its carts."""
+    adds = logs.add_to_cart_events(_decoded_split(spark, tables_dir), keep=("event_time", "batch_id", "first_run"))
+    first_adds = adds.where("first_run")
+    first = carts.cart_changelog(first_adds)
+    second = carts.cart_changelog(adds.where(~F.col("first_run")), initial=carts.stored_carts(first_adds))
+    return first.unionByName(second)
+
+
+def _split_by_arrival(raw: DataFrame) -> DataFrame:
+    return raw.join(_split_batches(raw), "arrived_at")
+
+
+def transactions_resumed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched rows of a run over the files up to the middle arrival, then a resumed run."""
+    raw = _split_by_arrival(tables.txn_lines(spark, tables_dir))
+    shoppers = tables.shoppers(spark, tables_dir)
+    runs = [
+        transactions.enrich(transactions.typed_transactions(raw.where(cond)), shoppers)
+        for cond in (F.col("first_run"), ~F.col("first_run"))
+    ]
+    return runs[0].unionByName(runs[1])
+
+
+def messages_resumed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded records of a run stopped at each partition's middle offset, then resumed."""
+    records = tables.topic_messages(spark, tables_dir)
+    half = F.floor(F.max("offset").over(Window.partitionBy("topic", "partition")) / 2)
+    records = records.withColumn("first_run", F.col("offset") <= half)
+    runs = [messages.decode_messages(records.where(c)) for c in (F.col("first_run"), ~F.col("first_run"))]
+    return runs[0].unionByName(runs[1])
+
+
+def typed_events_incremental(spark: SparkSession, tables_dir: str, runs: int = 4) -> DataFrame:
+    """Typed events written by catch-up runs, each over the files arrived since the last."""
+    raw = tables.log_lines(spark, tables_dir)
+    arrivals = batches.arrival_batches(raw)
+    last = F.max("batch_id").over(Window.partitionBy(F.lit(0)))
+    arrivals = arrivals.withColumn("run", F.floor(F.col("batch_id") * runs / (last + 1)))
+    decoded = logs.decode_lines(raw.join(arrivals, "arrived_at"))
+    parts = [logs.typed_events(decoded.where(F.col("run") == r)) for r in range(runs)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

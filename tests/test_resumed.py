@@ -1,0 +1,19 @@
+"""Resumed runs give exactly the rows of one unbroken run."""
+
+import pytest
+
+from shopflow.plans import cartjobs, logjobs, messagejobs, resumed, sessionjobs, txnjobs
+from tests.rows import multiset
+
+PAIRS = [
+    (resumed.session_updates_resumed, sessionjobs.session_updates),
+    (resumed.cart_updates_resumed, cartjobs.cart_updates),
+    (resumed.transactions_resumed, txnjobs.transactions_enriched),
+    (resumed.messages_resumed, messagejobs.message_decode),
+    (resumed.typed_events_incremental, logjobs.typed_events),
+]
+
+
+@pytest.mark.parametrize("resumed_job,unbroken_job", PAIRS, ids=[p[0].__name__ for p in PAIRS])
+def test_resumed_equals_unbroken(spark, sf001, resumed_job, unbroken_job):
+    assert multiset(resumed_job(spark, sf001).collect()) == multiset(unbroken_job(spark, sf001).collect())
