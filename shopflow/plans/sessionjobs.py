@@ -65,3 +65,22 @@ def session_stats_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("avg_events", F.col("events") / F.col("sessions"))
         .select("day", "sessions", "customers", "events", "avg_events", "logged_out")
     )
+
+
+def event_time_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-based event-time sessions per customer over the whole log.
+
+    The batch form of the live session-window stream: a session is a run of
+    a customer's events with no gap over 5 minutes; its window ends 5
+    minutes after its last event, as Spark's session windows do.
+    """
+    gap = sessions.IDLE_LIMIT_SECONDS
+    rows = sessions.sessionize(decoded_logs(spark, tables_dir), idle_limit_seconds=gap, logout_ends=False)
+    return rows.select(
+        "CustomerId",
+        F.struct(
+            F.col("session_start").alias("start"),
+            (F.col("session_end") + F.expr(f"INTERVAL {gap} SECONDS")).alias("end"),
+        ).alias("session_window"),
+        F.col("totalEvents").alias("events"),
+    )
