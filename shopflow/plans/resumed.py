@@ -12,7 +12,7 @@ nothing is collected to the driver.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.operators import batches, carts, logs, messages, sessions, transactions
+from shopflow.operators import batches, carts, logs, messages, sessions, traffic, transactions
 from shopflow.plans.common import typed_transactions
 from shopflow.sources import tables
 
@@ -83,3 +83,21 @@ def typed_events_incremental(spark: SparkSession, tables_dir: str, runs: int = 4
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def events_per_window_resumed(spark: SparkSession, tables_dir: str, duration: str = "5 seconds") -> DataFrame:
+    """Closed 5-second windows of a run stopped at the middle batch and resumed.
+
+    The second run starts from what the first left: its largest event time
+    (so the watermark continues) and the counts of windows still open.
+    """
+    lines = _decoded_split(spark, tables_dir)
+    first_lines = lines.where("first_run")
+    first_marks = traffic.batch_watermarks(first_lines)
+    closed_first = traffic.closed_window_counts(first_lines, first_marks, duration)
+    open_state = traffic.open_window_counts(first_lines, first_marks, duration)
+    prior = first_lines.agg(F.max("event_time").alias("max_event_time"))
+    second_lines = lines.where(~F.col("first_run"))
+    second_marks = traffic.batch_watermarks(second_lines, prior_max=prior)
+    closed_second = traffic.resumed_window_counts(second_lines, second_marks, open_state, duration)
+    return closed_first.unionByName(closed_second)

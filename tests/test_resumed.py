@@ -2,12 +2,13 @@
 
 import pytest
 
-from shopflow.plans import cartjobs, logjobs, messagejobs, resumed, sessionjobs, txnjobs
+from shopflow.plans import cartjobs, logjobs, messagejobs, resumed, sessionjobs, trafficjobs, txnjobs
 from tests.rows import multiset
 
 PAIRS = [
     (resumed.session_updates_resumed, sessionjobs.session_updates),
     (resumed.cart_updates_resumed, cartjobs.cart_updates),
+    (resumed.events_per_window_resumed, trafficjobs.events_per_window_closed),
     (resumed.transactions_resumed, txnjobs.transactions_enriched),
     (resumed.messages_resumed, messagejobs.message_decode),
     (resumed.typed_events_incremental, logjobs.typed_events),
