@@ -98,28 +98,38 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
     return learn([(np.frombuffer(p, "<u4"), np.frombuffer(v, "<f4").astype(np.float64), y) for p, v, y in rows])
 
 
-def score_quality(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """``doc_id`` and ``score`` of each document: how likely its text is of good quality.
-
-    Whole texts count; an empty or null one gets the score of a text without
-    features.  Repeated rows score alike.  Other columns are never looked at.
-    """
-    spark = docs.sparkSession
+def scorer(spark: SparkSession, model: tuple[np.ndarray, float]):
+    """A function of a text column that gives how likely each text is of good quality."""
     shared = spark.sparkContext.broadcast(model)  # a fixed number of weights
-    rows = texts(docs)
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def score(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hasher, (weights, bias) = NgramHasher(), shared.value
-        for frame in frames:
-            found = np.zeros(len(frame))
-            for i, j, part in in_parts(frame["text"].tolist()):
+        for column in columns:
+            found = np.zeros(len(column))
+            for i, j, part in in_parts(column.tolist()):
                 places, counts = hasher.features(part)
                 sums = np.concatenate([[0.0], np.cumsum(weights[places].sum(axis=1, dtype=np.float64))])
                 ends = np.cumsum(counts)
                 found[i:j] = (sums[ends] - sums[ends - counts]) * SCALE / (CARE + 4 * counts)
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "score": 1 / (1 + np.exp(-np.clip(found + bias, -30, 30)))})
+            yield pd.Series(1 / (1 + np.exp(-np.clip(found + bias, -30, 30))))
+
+    return score
+
+
+def score_quality(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+    """``doc_id`` and ``score`` of each document: how likely its text is of good quality.
+
+    Whole texts count; an empty or null one gets the score of a text without
+    features.  Repeated rows score alike.  Other columns are never looked at.
+    """
+    return texts(docs).select("doc_id", scorer(docs.sparkSession, model)("text").alias("score"))
+
 
-    return rows.mapInPandas(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+def accepted(docs: DataFrame, model: tuple[np.ndarray, float], least: float = ACCEPTED) -> DataFrame:
+    """The documents, with all their columns, whose score is ``least`` or more."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.where(scorer(docs.sparkSession, model)(text) >= least)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

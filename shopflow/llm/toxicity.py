@@ -106,7 +106,8 @@ def train(labelled: DataFrame) -> tuple[dict[str, int], np.ndarray, BlockMaxInde
     def list_terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for text, label in zip(frame["text"], frame["label"], strict=True):
-                yield pd.DataFrame({"term": sorted({t for w in set(text.split()) for t in _terms(w)}), "label": label})
+                if found := sorted({t for w in set(text.split()) for t in _terms(w)}):
+                    yield pd.DataFrame({"term": found, "label": label})
 
     total, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     counts = rows.mapInPandas(list_terms, "term string, label int").groupBy("term").agg(

@@ -1,10 +1,14 @@
 """Numbers for the words of whole texts, looked up rather than computed again."""
 
+from zlib import crc32
+
 import numpy as np
 
 from shopflow.llm.tokens import _Numbers, chunks
 
 KNOWN_WORDS = 500_000
+SHINGLE_WORDS = 5
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
 class WordTable:
@@ -36,3 +40,51 @@ class WordTable:
 def in_parts(texts: list[str]):
     for i, j in chunks(texts):
         yield i, j, texts[i:j]
+
+
+def plain_word(word: str) -> str:
+    """The word in lower case without marks."""
+    word = word.lower().strip(".,;:!?()|\"'")
+    return word if word.isalnum() else "".join(filter(str.isalnum, word))
+
+
+def word_value(word: str) -> int:
+    """A hash of the plain word, 0 for marks alone."""
+    word = plain_word(word)
+    return max(1, crc32(word.encode("utf-8", "replace"))) if word else 0
+
+
+class Shingler:
+    """Hashes the runs of ``SHINGLE_WORDS`` neighbouring words of whole texts."""
+
+    def __init__(self):
+        self.table = WordTable(word_value, np.dtype(np.uint32))
+
+    def words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words but bare marks, and where each text's begin, with the end of the last."""
+        values, counts = self.table.values(texts)
+        filled = values != 0
+        upto = np.concatenate([[0], np.cumsum(filled)])
+        return values[filled], upto[np.concatenate([[0], np.cumsum(counts)])]
+
+    def shingles(self, texts: list[str]) -> list[np.ndarray]:
+        """The hashes of each text's shingles, in order; fewer words make one shingle, none make none."""
+        words, bounds = self.words(texts)
+        hashes = shingle_hashes(words)
+        found = []
+        for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+            if 0 < end - start < SHINGLE_WORDS:
+                found.append(shingle_hashes(words[start:end])[:1])
+            else:
+                found.append(hashes[start : max(start, end - SHINGLE_WORDS + 1)])
+        return found
+
+
+def shingle_hashes(words: np.ndarray) -> np.ndarray:
+    """For each word the hash of the shingle that begins there; past the end there are no words."""
+    found = np.zeros(len(words), np.uint64)
+    for k in range(min(SHINGLE_WORDS, len(words))):
+        found[: len(words) - k] += words[k:] * _FACTORS[k]
+    found ^= found >> np.uint64(29)
+    found *= np.uint64(0xBF58476D1CE4E5B9)
+    return (found >> np.uint64(32)).astype(np.uint32)
