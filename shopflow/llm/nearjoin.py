@@ -35,7 +35,7 @@ SPLITS = 3
 RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY * (1 - (1 - SIMILARITY) ** BRANCHES) ** SPLITS))
 #: By sketch: sets this close to a bucket's pivot are left to it, as whatever is
 #: similar to them is at least LINKED to the pivot too.
-CLOSE, LINKED = 0.9, 0.5
+CLOSE, LINKED = 0.8, 0.45
 #: Sets compared with each other at once, and their shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 400, 3_000_000
 CELLS = 4_000_000
@@ -77,7 +77,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def link_bucket_members(bucket: np.ndarray, key: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of keys that hold together what may be similar within each bucket.
+    """Pairs of keys that hold together what may be similar within each bucket, one for each row at most.
 
     Takes one pivot after the other from every bucket, all buckets at a time.
     """
@@ -89,9 +89,26 @@ def link_bucket_members(bucket: np.ndarray, key: np.ndarray, marks: np.ndarray)
         alive, pivot = alive[~first], pivot[~first]
         same = _agreement(marks[alive], marks[pivot])
         linked = same >= LINKED
-        found.append((key[alive[linked]], key[pivot[linked]]))
+        found.append((alive[linked], pivot[linked]))
         alive = alive[same < CLOSE]
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (key[:0], key[:0])
+    if not found:
+        return key[:0], key[:0]
+    first = least_linked(len(key), *(np.concatenate(x) for x in zip(*found, strict=True)))
+    apart = key != key[first]
+    return key[apart], key[first[apart]]
+
+
+def least_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` rows the first one that links between rows ``a`` and ``b`` lead to."""
+    first = np.arange(count)
+    while True:
+        least = first.copy()
+        np.minimum.at(least, a, first[b])
+        np.minimum.at(least, b, first[a])
+        least = least[least]
+        if (least == first).all():
+            return first
+        first = least
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,14 +206,8 @@ def _compare_sets(table: pa.Table) -> pa.Table:
     found = similar([np.frombuffer(s, np.uint32) for s in table.column("shingles").to_pylist()])
     if table.column("left")[0] != table.column("right")[0]:
         found &= block[:, None] != block
-    label = np.arange(len(key))
-    while True:
-        least = np.minimum(label, np.where(found, label, len(key)).min(axis=1))
-        least = least[least]
-        if (least == label).all():
-            break
-        label = least
-    return pa.table({"text_key": key, "first": key[label], "links": found.sum(axis=1)})
+    first = least_linked(len(key), *np.nonzero(found))
+    return pa.table({"text_key": key, "first": key[first], "links": found.sum(axis=1)})
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
