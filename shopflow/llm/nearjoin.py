@@ -35,7 +35,7 @@ SPLITS = 3
 RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY * (1 - (1 - SIMILARITY) ** BRANCHES) ** SPLITS))
 #: By sketch: sets this close to a bucket's pivot are left to it, as whatever is
 #: similar to them is at least LINKED to the pivot too.
-CLOSE, LINKED = 0.8, 0.45
+CLOSE, LINKED = 0.7, 0.4
 #: Sets compared with each other at once, and their shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 400, 3_000_000
 CELLS = 4_000_000
