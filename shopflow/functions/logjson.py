@@ -53,9 +53,15 @@ def envelope(line: Column) -> Column:
     return F.from_json(line, ENVELOPE_SCHEMA, _PERMISSIVE)
 
 
-def is_json_object(env: Column) -> Column:
-    """True when the decoded line was one complete JSON object."""
-    return env.isNotNull() & env[_MALFORMED].isNull()
+def is_json_object(env: Column, line: Column) -> Column:
+    """True when the decoded line was one complete JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return env.isNotNull() & env[_MALFORMED].isNull() & F.coalesce(alone, F.lit(False))
+
+
+def finite(number: Column) -> Column:
+    """The number, or null for the texts ``NaN`` and ``Infinity``, which JSON readers take for numbers."""
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def event_kind(event_type: Column) -> Column:

@@ -30,7 +30,7 @@ def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # on decoded fields cannot be pushed below a Generate, so each line is
     # parsed exactly once (and after any repartition of the scan).
     env = F.inline(F.array(F.struct(lj.envelope(F.col(line_col)).alias("_env"))))
-    decoded = lines.select("*", env).withColumn("is_json", lj.is_json_object(F.col("_env")))
+    decoded = lines.select("*", env).withColumn("is_json", lj.is_json_object(F.col("_env"), F.col(line_col)))
     fields = [F.when(F.col("is_json"), F.col("_env")[f]).alias(f) for f in ENVELOPE_FIELDS]
     return (
         decoded.select("*", *fields)
@@ -83,7 +83,7 @@ def add_to_cart_events(decoded: DataFrame, keep: tuple = ()) -> DataFrame:
         .select(
             "timestamp", "CustomerId", "Source",
             F.col("_cart.ProductId").alias("ProductId"),
-            F.col("_cart.Price").alias("Price"),
+            lj.finite(F.col("_cart.Price")).alias("Price"),
             *keep,
         )
     )

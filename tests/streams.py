@@ -11,23 +11,19 @@ def log_line(ts, customer, kind, product, price, source="www.shop.example"):
     return json.dumps({"timestamp": ts, "CustomerId": f"{customer}_CId", "EventType": body, "Source": source})
 
 
-# The five-batch trace: three add-to-cart batches, a batch holding a late
-# logout, and a batch of product views out of time order (all made up).
-DAY = "20:06:2019"
+# Five batches of made-up events: two customers fill their carts, one of them
+# logs out in a line that comes two batches late, and two others look around.
+DAY = "11:02:2023"
 TRACE = [
-    [(f"{DAY} 0:46:01", 1028, "AddToCart", 116, 1), (f"{DAY} 0:46:02", 1028, "AddToCart", 117, 2),
-     (f"{DAY} 0:46:03", 1028, "AddToCart", 118, 4)],
-    [(f"{DAY} 0:46:03", 1028, "AddToCart", 120, 276), (f"{DAY} 0:46:04", 1029, "AddToCart", 120, 276),
-     (f"{DAY} 0:46:05", 1029, "AddToCart", 120, 276)],
-    [(f"{DAY} 0:46:15", 1028, "AddToCart", 116, 276), (f"{DAY} 0:46:30", 1029, "AddToCart", 116, 276),
-     (f"{DAY} 0:46:55", 1029, "AddToCart", 116, 276)],
-    [(f"{DAY} 0:46:15", 1028, "AddToCart", 116, 276, "LoggedOut"), (f"{DAY} 0:47:30", 1029, "AddToCart", 116, 276),
-     (f"{DAY} 0:47:55", 1029, "AddToCart", 116, 276)],
-    [(f"{DAY} 19:40:24", 1007, "ProductView", 125, 666), (f"{DAY} 20:23:42", 1010, "ProductView", 114, 396),
-     (f"{DAY} 18:58:17", 1020, "ProductView", 140, 956)],
+    [(f"{DAY} 9:15:02", 41, "AddToCart", 5, 10), (f"{DAY} 9:15:08", 52, "AddToCart", 6, 3)],
+    [(f"{DAY} 9:15:09", 41, "AddToCart", 7, 20), (f"{DAY} 9:15:21", 41, "ProductView", 9, 99),
+     (f"{DAY} 9:15:22", 52, "AddToCart", 5, 10), (f"{DAY} 9:15:24", 52, "AddToCart", 8, 2)],
+    [(f"{DAY} 9:16:40", 41, "AddToCart", 5, 11), (f"{DAY} 9:16:41", 52, "AddToCart", 6, 3)],
+    [(f"{DAY} 9:15:21", 41, "AddToCart", 6, 4, "LoggedOut"), (f"{DAY} 9:17:03", 52, "AddToCart", 9, 50)],
+    [(f"{DAY} 14:30:12", 63, "ProductView", 2, 8), (f"{DAY} 13:05:47", 64, "ProductView", 3, 9)],
 ]
 
-BASE = dt.datetime(2019, 6, 20, 1, 0, 0)
+BASE = dt.datetime(2023, 2, 11, 15, 0, 0)
 
 
 def trace_lines():

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import logs, messages, transactions
@@ -132,14 +133,14 @@ def test_latest_per_key_deletes_on_null_value(spark, scratch_dir):
 def test_typed_ingest_catch_up_runs(spark, scratch_dir):
     logs_dir = os.path.join(scratch_dir, "logs")
     lines = trace_lines()
-    lines[0] = lines[0] + ['<html>502 Bad Gateway</html>', '{"timestamp":"20:06:2019 0:4']  # made-up junk lines
+    lines[0] = lines[0] + ['<html>502 Bad Gateway</html>', '{"timestamp":"11:02:2023 9:1']  # made-up junk lines
     for b, batch in enumerate(lines):
         land(logs_dir, b, batch)
         for q in logjobs.start_typed_events(spark, logs_dir, f"{scratch_dir}/events", f"{scratch_dir}/bad",
                                             f"{scratch_dir}/ck", trigger=NOW):
             run_once(q)
     events = spark.read.parquet(f"{scratch_dir}/events")
-    assert events.count() == 15
+    assert events.count() == 12
     assert events.where(F.col("event_date").isNull()).count() == 0
     assert spark.read.parquet(f"{scratch_dir}/bad").count() == 2
 
@@ -150,7 +151,23 @@ def test_storefront_outputs_row_counts(spark, scratch_dir):
         land(logs_dir, b, batch)
         queries = storefront.start_storefront(spark, logs_dir, f"{scratch_dir}/out", f"{scratch_dir}/ck",
                                               idle_timeout_ms=None, trigger=NOW)
-        for q in queries.values():
-            run_once(q)
+        storefront.run_until_any_fails(queries, timeout_s=300)
     counts = {name: spark.read.parquet(f"{scratch_dir}/out/{name}").count() for name in ("sessions", "feed", "carts")}
-    assert counts == {"sessions": 10, "feed": 12, "carts": 7}
+    assert counts == {"sessions": 10, "feed": 9, "carts": 8}
+
+
+def test_a_failing_output_stops_the_others(spark, scratch_dir):
+    logs_dir = os.path.join(scratch_dir, "logs")
+    land(logs_dir, 0, trace_lines()[0])
+
+    def fail(batch, batch_id):
+        raise ValueError("made up for this test")
+
+    lines = spark.readStream.text(logs_dir)
+    queries = {
+        "good": lines.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/ck/good").start(),
+        "bad": lines.writeStream.foreachBatch(fail).option("checkpointLocation", f"{scratch_dir}/ck/bad").start(),
+    }
+    with pytest.raises(RuntimeError, match="bad"):
+        storefront.run_until_any_fails(queries, timeout_s=120)
+    assert not queries["good"].isActive
