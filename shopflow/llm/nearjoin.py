@@ -163,7 +163,7 @@ def _candidates(marks: DataFrame) -> DataFrame:
         rest = compared.where(F.col("same") < CLOSE)
         paths = [F.xxhash64("bucket", F.lit(branch), F.substring("sketch", F.pmod(F.xxhash64("bucket", F.lit(branch)), F.lit(SKETCH)).cast("int") + 1, F.lit(1)))
                  for branch in range(BRANCHES)]
-        keys = rest.select("text_key", F.explode(F.array(*paths)).alias("bucket"))
+        keys = kept(rest.select("text_key", F.explode(F.array(*paths)).alias("bucket")))
     # Where further splits don't help, all are compared with all, block by block.
     blocks = F.ceil(F.col("n") / BUCKET)
     link(_in_block_pairs(rest, blocks).withColumn("bucket", F.xxhash64("bucket", "left", "right")))
