@@ -1,9 +1,11 @@
 """Removes lines that recur across documents, such as licences and menus.
 
 Lines are sorted into a tree of fixed depth: by their number of words, then by
-their leading words.  Within a leaf, words that few documents have at their
-place are variable fields.  Lines that agree in all else share a template.  The
-first document that has a template keeps its lines; they leave all others.
+their leading words.  Within a leaf, a line's words show how many documents
+share its template.  Words that only a small part of those have at their place
+are variable fields.  Lines that agree in all else share the template, as do
+equal lines.  The first document that has a template keeps its lines; they leave
+all others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,12 @@ from shopflow.llm.common import kept, read_table
 LEADING_WORDS = 3
 MIN_WORDS = 5
 MIN_DOCUMENTS = 3
-#: The share of a template's words that must be fixed.
-FIXED_SHARE = 0.8
+#: The share of the words after the leading ones that must be fixed.
+FIXED_SHARE = 0.5
+#: The share of a template's documents that have a fixed word at its place.
+COMMON_SHARE = 0.5
+#: The share of the documents with a template's words that must have the template; chance meetings of common words have less.
+TEMPLATE_SHARE = 0.1
 FIELD = "<*>"
 
 
@@ -45,18 +51,24 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, mi
 
     distinct = lines.groupBy("leaf", "line_key", "words").agg(F.count_distinct("doc_key").alias("documents"))
     places = distinct.select("leaf", "line_key", "documents", F.posexplode("words").alias("place", "word"))
-    fixed = places.groupBy("leaf", "place", "word").agg(F.sum("documents").alias("n")).where(F.col("n") >= min_documents)
-    fixed = fixed.select("leaf", "place", "word", F.lit(True).alias("fixed"))
-    marked = places.join(fixed, ["leaf", "place", "word"], "left")
-    part = F.when(F.col("fixed"), F.col("word")).otherwise(F.lit(FIELD))
-    generalised = marked.groupBy("leaf", "line_key").agg(
-        F.array_sort(F.collect_list(F.struct("place", part.alias("part")))).alias("parts"), F.count("fixed").alias("n_fixed"))
-    templates = generalised.where(F.col("n_fixed") >= F.size("parts") * FIXED_SHARE).select(
-        "line_key", F.xxhash64("leaf", F.col("parts")["part"]).alias("template"))
+    common = places.groupBy("leaf", "place", "word").agg(F.sum("documents").alias("n")).where(F.col("n") >= min_documents)
+    part = F.struct("place", "word", F.coalesce("n", F.lit(0)).alias("n"))
+    parts = places.join(common, ["leaf", "place", "word"], "left").groupBy("leaf", "line_key").agg(
+        F.array_sort(F.collect_list(part)).alias("parts"), F.first("documents").alias("documents"))
+    rest = F.slice("parts", LEADING_WORDS + 1, F.greatest(F.size("parts") - LEADING_WORDS, F.lit(0)))["n"]
+    # So many documents have the rarest word of those that must be fixed.
+    parts = parts.withColumn("sharing", F.get(F.sort_array(rest, asc=False), F.ceil(F.size(rest) * FIXED_SHARE).cast("int") - 1))
+    fixed = F.transform("parts", lambda p: F.when(
+        (p["n"] >= min_documents) & (p["n"] >= F.col("sharing") * COMMON_SHARE), p["word"]).otherwise(F.lit(FIELD)))
+    with_fields = F.when(F.col("sharing") >= min_documents, F.struct(F.xxhash64("leaf", fixed).alias("template"), "sharing"))
+    equal = F.when(F.col("documents") >= min_documents, F.struct(F.xxhash64("leaf", "line_key").alias("template"), F.lit(0).cast("long").alias("sharing")))
+    templates = parts.select("line_key", F.explode(F.array_compact(F.array(with_fields, equal))).alias("of")).select("line_key", "of.*")
 
     found = kept(lines.select("doc_key", "doc_id", "line_no", "line_key").join(templates, "line_key"))
     first = F.min(F.struct("doc_id", "doc_key"))["doc_key"]
-    shared = found.groupBy("template").agg(recurring.alias("recurs"), first.alias("keeper")).where("recurs")
+    documents = F.count_distinct("doc_key")
+    recurs = (documents >= min_documents) & (documents >= F.max("sharing") * TEMPLATE_SHARE)
+    shared = found.groupBy("template").agg(recurs.alias("recurs"), first.alias("keeper")).where("recurs")
     dropped = (
         found.join(shared, "template").where("doc_key != keeper")
         .groupBy("doc_key").agg(F.collect_set("line_no").alias("gone"))

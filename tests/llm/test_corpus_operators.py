@@ -182,6 +182,14 @@ def test_recurring_lines_leave_all_but_one_document(spark, odd, nothing):
     assert linededup.drop_recurring_lines(nothing).count() == 0
 
 
+@pytest.mark.parametrize("count", [20, 400])
+def test_repeated_field_values_share_a_template_at_any_size(spark, count):
+    line = "This page was last changed by user{} in the year of{} or before"
+    docs = table(spark, [line.format(k % 5, k // 5 % 4) for k in range(count)])
+    found = linededup.drop_recurring_lines(docs)
+    assert [r.doc_id for r in found.where("dropped_lines = 0").collect()] == [0]
+
+
 @pytest.mark.parametrize("job,label", [(quality.document_quality, "quality"), (toxicity.document_toxicity, "toxic")])
 def test_classifiers_on_held_out_documents(spark, job, label):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
