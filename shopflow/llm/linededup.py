@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from shopflow.llm.common import kept, read_table
 
 LEADING_WORDS = 3
-MIN_WORDS = 5
+MIN_WORDS = 1
 MIN_DOCUMENTS = 3
+#: Lines of fewer words have no fields.
+FIELD_WORDS = 5
 #: The share of the words after the leading ones that must be fixed.
 FIXED_SHARE = 0.5
 #: The share of a template's documents that have a fixed word at its place.
@@ -30,15 +32,15 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, mi
 
     Returns the given columns with ``text`` rewritten, and ``dropped_lines``,
     how many lines left it, in place of any such column given.  A template recurs when at least ``min_documents``
-    documents have it; lines under ``min_words`` words always stay, as do line
-    breaks.  Null texts stay null and count for nothing.  Rows with the same id
+    documents have it; lines under ``min_words`` words always stay, as do blank
+    lines.  Null texts stay null and count for nothing.  Rows with the same id
     and text count as one document.  A document may end up empty but is never
     dropped.
     """
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc_key"))
     lines = rows.select(
         "doc_key", F.col("row.doc_id").alias("doc_id"), F.posexplode(F.split("row.text", "\n")).alias("line_no", "line")
-    ).where(F.length("line") >= 2 * min_words - 1)
+    ).where((F.length("line") >= 2 * min_words - 1) & F.col("line").rlike(r"[^ \t\r]"))
     words = F.split(F.trim("line"), r"[ \t\r]+")
     lead = F.transform(F.slice(words, 1, LEADING_WORDS), lambda w: F.when(w.rlike("[0-9]"), F.lit(FIELD)).otherwise(w))
     lines = lines.select("doc_key", "doc_id", "line_no", words.alias("words"), lead.alias("lead")).where(F.size("words") >= min_words)
@@ -60,7 +62,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, mi
     parts = parts.withColumn("sharing", F.get(F.sort_array(rest, asc=False), F.ceil(F.size(rest) * FIXED_SHARE).cast("int") - 1))
     fixed = F.transform("parts", lambda p: F.when(
         (p["n"] >= min_documents) & (p["n"] >= F.col("sharing") * COMMON_SHARE), p["word"]).otherwise(F.lit(FIELD)))
-    with_fields = F.when(F.col("sharing") >= min_documents, F.struct(F.xxhash64("leaf", fixed).alias("template"), "sharing"))
+    with_fields = F.when((F.size("parts") >= FIELD_WORDS) & (F.col("sharing") >= min_documents), F.struct(F.xxhash64("leaf", fixed).alias("template"), "sharing"))
     equal = F.when(F.col("documents") >= min_documents, F.struct(F.xxhash64("leaf", "line_key").alias("template"), F.lit(0).cast("long").alias("sharing")))
     templates = parts.select("line_key", F.explode(F.array_compact(F.array(with_fields, equal))).alias("of")).select("line_key", "of.*")
 

@@ -190,6 +190,12 @@ def test_repeated_field_values_share_a_template_at_any_size(spark, count):
     assert [r.doc_id for r in found.where("dropped_lines = 0").collect()] == [0]
 
 
+def test_short_lines_recur_by_all_their_words(spark):
+    texts = [f"Home\n\n{prose(20, k)}\nAll rights reserved.\nPage {k} of 9" for k in range(4)]
+    found = sorted(linededup.drop_recurring_lines(table(spark, texts)).collect())
+    assert [r.text for r in found] == [texts[0], *(f"\n{prose(20, k)}\nPage {k} of 9" for k in range(1, 4))]
+
+
 @pytest.mark.parametrize("job,label", [(quality.document_quality, "quality"), (toxicity.document_toxicity, "toxic")])
 def test_classifiers_on_held_out_documents(spark, job, label):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
