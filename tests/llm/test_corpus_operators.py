@@ -99,6 +99,24 @@ def test_benchmark_items_are_found(spark, odd, nothing):
     assert decontaminate.contaminated(odd, benchmark.limit(0)).count() == 0
 
 
+def test_reworded_items_against_brute_force(spark):
+    items = [(k, prose(8 + k % 40, 2000 + k)) for k in range(120)]
+    texts, draw = [], random.Random(7)
+    for k, text in items:
+        words = text.split()
+        changed = range(len(words) // 5) if k % 2 else draw.sample(range(len(words)), len(words) * (k % 5) // 16)
+        for i in changed:
+            words[i] = draw.choice(WORDS)
+        texts.append(f"{prose(40 + k % 8, 3000 + k)} {' '.join(words)} {prose(50, 4000 + k)}")
+    benchmark = spark.createDataFrame(items, "item_id BIGINT, text STRING")
+    found = {(r.doc_id, i) for r in decontaminate.contaminated(table(spark, texts), benchmark).collect() for i in r.item_ids}
+    shingler = decontaminate.Shingler()
+    words, bounds = shingler.words(texts)
+    known = decontaminate.index_items(items, np.zeros((decontaminate.TERMS + 1, decontaminate.DIMENSIONS), np.float32))[0]
+    held = {(k, item.item_id) for k in range(len(texts)) for item in known if item.held_by(words[bounds[k] : bounds[k + 1]].tolist())}
+    assert len(held) > 90 and len(held & found) >= 0.98 * len(held)
+
+
 def test_common_subsequence_against_the_table_method():
     draw = random.Random(3)
     for _ in range(200):
