@@ -117,6 +117,12 @@ def test_reworded_items_against_brute_force(spark):
     assert len(held) > 90 and len(held & found) >= 0.98 * len(held)
 
 
+def test_items_are_indexed_to_their_last_word():
+    latent = np.ones((decontaminate.TERMS + 1, decontaminate.DIMENSIONS), np.float32)
+    _, _, owner, first, _ = decontaminate.index_items([(0, prose(31, 1)), (1, prose(9, 2)), (2, prose(7, 3))], latent)
+    assert list(zip(owner.tolist(), first.tolist(), strict=True)) == [(0, 0), (0, 8), (0, 15), (1, 0)]
+
+
 def test_common_subsequence_against_the_table_method():
     draw = random.Random(3)
     for _ in range(200):
