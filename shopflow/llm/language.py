@@ -9,7 +9,6 @@ languages anywhere.  The language of most words is that of the text.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,18 @@ from shopflow.llm.words import WordTable, in_parts
 UNKNOWN = "und"
 FOLDS, HELD_OUT_FOLD = 4, 2
 #: The model learns from one run of words of each of about so many documents of every language.
-RUNS_PER_LANGUAGE, RUN_WORDS = 1500, 24
-FEATURES = 1 << 16
+RUNS_PER_LANGUAGE, RUN_WORDS = 1000, 24
+FEATURE_BITS = 16
+FEATURES = 1 << FEATURE_BITS
 AFFIXES, NGRAMS = range(1, 5), (2, 3)
-PASSES, RATE, DECAY = 60, 0.2, 1e-4
+PASSES, RATE, DECAY = 30, 0.2, 1e-4
 #: The least log-odds of a word's language, so that no single word rules one out.
 LEAST = -20.0
 #: Words that one lane of the forward-backward algorithm handles one after the other.
 LANE_WORDS = 256
 
+_FACTORS = np.random.default_rng(17).integers(0, 1 << 63, 8, np.uint64) | np.uint64(1)
+
 
 def letters(word: str) -> str:
     """The word's letters in lower case."""
@@ -38,13 +40,44 @@ def letters(word: str) -> str:
     return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
-def features(word: str) -> list[int]:
-    """Hashes of the word's affixes, of the n-grams in it and of the word itself."""
-    found = [f"={word}"]
-    found += [f"<{word[:n]}" for n in AFFIXES if n <= len(word)]
-    found += [f"{word[-n:]}>" for n in AFFIXES if n <= len(word)]
-    found += [word[i : i + n] for n in NGRAMS for i in range(len(word) - n + 1)]
-    return [crc32(f.encode("utf-8", "replace")) % FEATURES for f in found]
+def _feature(values: np.ndarray, kind: int) -> np.ndarray:
+    mixed = (values + np.uint64(kind)) * _FACTORS[0]
+    return ((mixed ^ mixed >> np.uint64(31)) * _FACTORS[1] >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+
+
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of all words, and where each word's begin.
+
+    There is a column for each character of the words, which must not be empty.
+    Its rows are the n-grams that begin there, the affixes that end or begin
+    there, and the word itself at its first character; ``FEATURES`` stands for
+    none.
+    """
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    left = np.repeat(ends, lengths) - np.arange(len(codes))
+    found = np.full((len(NGRAMS) + 3, len(codes)), FEATURES)
+    grams = np.zeros(len(codes), np.uint64)
+    for n in range(1, max(*AFFIXES, *NGRAMS) + 1):
+        grams[: len(codes) - n + 1] += codes[n - 1 :] * _FACTORS[n]
+        if n in NGRAMS:
+            whole = left >= n
+            found[NGRAMS.index(n), whole] = _feature(grams[whole], 0)
+        if n in AFFIXES:
+            long = lengths >= n
+            found[-3, starts[long] + n - 1] = _feature(grams[starts[long]], 1)
+            found[-2, ends[long] - n] = _feature(grams[ends[long] - n], 2)
+    place = np.arange(len(codes)) - np.repeat(starts, lengths)
+    spread = (codes + np.uint64(1)) * (place.astype(np.uint64) * _FACTORS[2] | np.uint64(1))
+    found[-1, starts] = _feature(np.add.reduceat(spread, starts), 3)
+    return found, starts
+
+
+def scores(weights: np.ndarray, found: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of the weights of each word's features, by language."""
+    return np.add.reduceat(np.concatenate([weights, np.zeros_like(weights[:1])])[found].sum(axis=0), starts)
 
 
 def messages(odds: np.ndarray, change: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,32 +97,39 @@ def messages(odds: np.ndarray, change: np.ndarray, starts: np.ndarray) -> tuple[
     padded[:count] = odds
     begins = np.ones(lanes * LANE_WORDS, bool)
     begins[:count] = starts
-    steps = np.ascontiguousarray(padded.reshape(lanes, LANE_WORDS, labels).transpose(1, 0, 2))
+    # Lanes come last, where numpy works through them fastest.
+    steps = np.ascontiguousarray(padded.reshape(lanes, LANE_WORDS, labels).transpose(1, 2, 0))
     begins = np.ascontiguousarray(begins.reshape(lanes, LANE_WORDS).T)
+    begins = [np.flatnonzero(row) for row in begins]
 
-    whole = np.tile(np.eye(labels), (lanes, 1, 1))
+    whole = np.repeat(np.eye(labels)[:, :, None], lanes, axis=2)
     for own, begin in zip(steps, begins, strict=True):
-        whole = np.where(begin[:, None, None], whole.sum(axis=2, keepdims=True), whole @ change) * own[:, None, :]
-        whole /= whole.sum(axis=(1, 2), keepdims=True)
+        ahead = (change.T @ whole.reshape(labels, -1)).reshape(whole.shape)
+        ahead[:, :, begin] = whole[:, :, begin].sum(axis=0)
+        whole = ahead * own[:, None]
+        whole /= whole.sum(axis=(0, 1))
+    whole = np.ascontiguousarray(whole.transpose(2, 0, 1))
     left, right = np.ones((lanes, labels)), np.ones((lanes, labels))
     for k in range(1, lanes):
-        left[k] = left[k - 1] @ whole[k - 1]
+        left[k] = whole[k - 1] @ left[k - 1]
         left[k] /= left[k].sum()
     for k in range(lanes - 2, -1, -1):
-        right[k] = whole[k + 1] @ right[k + 1]
+        right[k] = right[k + 1] @ whole[k + 1]
         right[k] /= right[k].sum()
 
-    before, after = np.empty_like(steps), np.empty_like(steps)
+    before, after, left, right = np.empty_like(steps), np.empty_like(steps), left.T, right.T
     for s in range(LANE_WORDS):
-        left = np.where(begins[s][:, None], 1.0, left @ change) * steps[s]
-        left /= left.sum(axis=1, keepdims=True)
+        left = change.T @ left
+        left[:, begins[s]] = 1.0
+        left *= steps[s]
+        left /= left.sum(axis=0)
         before[s] = left
     for s in range(LANE_WORDS - 1, -1, -1):
         after[s] = right
-        heard = right * steps[s]
-        right = np.where(begins[s][:, None], 1.0, heard @ change.T)
-        right /= right.sum(axis=1, keepdims=True)
-    return tuple(m.transpose(1, 0, 2).reshape(-1, labels)[:count] for m in (before, after))
+        right = change @ (right * steps[s])
+        right[:, begins[s]] = 1.0
+        right /= right.sum(axis=0)
+    return tuple(m.transpose(2, 0, 1).reshape(-1, labels)[:count] for m in (before, after))
 
 
 def chances(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -105,20 +145,25 @@ class LanguageModel:
     weights: np.ndarray
     changes: np.ndarray
 
-    def table(self) -> WordTable:
-        """Gives each word its odds by language and whether it has letters."""
-        kind = np.dtype([("odds", np.float32, (len(self.languages),)), ("spoken", bool)])
-        silent = (np.ones(len(self.languages), np.float32), False)
 
-        def describe(word: str):
-            word = letters(word)
-            return (_odds(self.weights[features(word)].sum(axis=0)), True) if self.languages and word else silent
+class OddsTable(WordTable):
+    """Gives each word its odds by language and whether it has letters."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        super().__init__(None, np.dtype([("odds", np.float32, (len(model.languages),)), ("spoken", bool)]))
 
-        return WordTable(describe, kind)
+    def described(self, words: list[str]) -> np.ndarray:
+        words = list(map(letters, words))
+        found = np.ones(len(words), self.dtype)
+        found["spoken"] = spoken = np.fromiter(map(bool, words), bool, len(words))
+        if spoken.any() and self.model.languages:
+            found["odds"][spoken] = _odds(scores(self.model.weights, *features(list(filter(None, words)))))
+        return found
 
 
-def _odds(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.maximum(scores - scores.max(axis=-1, keepdims=True), LEAST))
+def _odds(found: np.ndarray) -> np.ndarray:
+    return np.exp(np.maximum(found - found.max(axis=-1, keepdims=True), LEAST))
 
 
 def fit(runs: list[tuple[str, list[str]]], seed: int = 3) -> LanguageModel:
@@ -136,23 +181,23 @@ def fit(runs: list[tuple[str, list[str]]], seed: int = 3) -> LanguageModel:
     weights, changes = np.zeros((FEATURES, len(languages))), np.zeros((len(languages),) * 2)
     if not len(words):
         return LanguageModel([], weights, changes)
-    found = [features(word) for word in known]
-    owner, feature = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
-    first = np.concatenate([[0], np.cumsum([len(f) for f in found])[:-1]])
+    found, first = features(list(known))
+    owner = np.repeat(np.arange(len(known)), np.diff(np.append(first, found.shape[1])))
     starts = np.zeros(len(words), bool)
     starts[0] = True
     right = np.eye(len(languages))[labels]
     steps = right[:-1].T @ right[1:]
     squares = [np.full(weights.shape, 1e-8), np.full(changes.shape, 1e-8)]
     for _ in range(PASSES):
-        odds = _odds(np.add.reduceat(weights[feature], first))[words]
+        odds = _odds(scores(weights, found, first))[words]
         change = np.exp(changes)
         before, after = messages(odds, change, starts)
         missing = right - chances(before, after)
         heard = odds[1:] * after[1:]
         heard /= ((before[:-1] @ change) * heard).sum(axis=1, keepdims=True)
         by_word = np.stack([np.bincount(words, m, len(known)) for m in missing.T])
-        ahead = np.stack([np.bincount(feature, m[owner], FEATURES) for m in by_word], axis=1) - DECAY * len(words) / FEATURES * weights
+        by_feature = [sum(np.bincount(row, m[owner], FEATURES + 1) for row in found)[:FEATURES] for m in by_word]
+        ahead = np.stack(by_feature, axis=1) - DECAY * len(words) / FEATURES * weights
         for values, step, square in zip((weights, changes), (ahead, steps - change * (before[:-1].T @ heard)), squares, strict=True):
             square += step**2
             values += RATE * step / np.sqrt(square)
@@ -205,21 +250,20 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        table, change, names = model.table(), np.exp(model.changes), np.array([*model.languages, UNKNOWN])
+        table, change, names = OddsTable(model), np.exp(model.changes), np.array([*model.languages, UNKNOWN])
         for batch in batches:
             for i, j, part in in_parts(batch.column("text").to_pylist()):
                 words, counts = table.values(part)
                 upto = np.concatenate([[0], np.cumsum(words["spoken"])])[np.concatenate([[0], np.cumsum(counts)])]
                 filled = np.flatnonzero(np.diff(upto)) if model.languages else np.zeros(0, np.int64)
-                share = np.zeros((len(part), len(model.languages)))
+                share, best = np.zeros((len(part), len(model.languages))), np.full(len(part), len(model.languages))
                 if len(filled):
                     first, odds = upto[filled], words["odds"][words["spoken"]]
                     starts = np.zeros(len(odds), bool)
                     starts[first] = True
                     found = chances(*messages(odds, change, starts))
                     share[filled] = np.add.reduceat(found, first) / np.diff(upto)[filled, None]
-                best = np.full(len(part), len(model.languages))
-                best[filled] = share[filled].argmax(axis=1)
+                    best[filled] = share[filled].argmax(axis=1)
                 score = np.minimum(share.max(axis=1, initial=0.0), 1.0)
                 spoken = [dict(zip(model.languages, own, strict=True)) if own.any() else {} for own in share]
                 yield pa.RecordBatch.from_arrays(

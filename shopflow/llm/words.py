@@ -21,6 +21,9 @@ class WordTable:
     def _forget(self):
         self.numbers, self.known = _Numbers(), np.zeros(0, self.dtype)
 
+    def described(self, words: list[str]) -> np.ndarray:
+        return np.array([self.describe(w) for w in words], self.dtype)
+
     def values(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The values of all words of all texts, and the number of words of each text."""
         if len(self.numbers) > KNOWN_WORDS:
@@ -31,8 +34,7 @@ class WordTable:
             found.append(words)
             counts.append(len(words))
         if self.numbers.new:
-            fresh = np.array([self.describe(w) for w in self.numbers.new], self.dtype)
-            self.known = np.concatenate([self.known, fresh])
+            self.known = np.concatenate([self.known, self.described(self.numbers.new)])
             self.numbers.new = []
         return self.known[np.concatenate(found)] if found else self.known[:0], np.array(counts, np.int64)
 
