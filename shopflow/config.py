@@ -1,9 +1,9 @@
-"""Session settings the jobs rely on, and where durable job state lives."""
+"""Where jobs keep durable state: checkpoints, and tables written between steps."""
 
-import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -11,15 +11,15 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Lineage cuts and streaming checkpoints go under it; jobs never fall back
-    to a machine-local folder.  Raises when the setting is missing.
+    A cluster must name one, as its machines cannot see each other's folders.
+    A local session that names none gets a temporary folder, once.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach")
+    return tempfile.mkdtemp(prefix="shopflow-")
 
 
 def fresh_state_dir(spark: SparkSession, purpose: str) -> str:
@@ -27,16 +27,12 @@ def fresh_state_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialise a frame into the checkpoint folder and continue from there.
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written once to the shared folder and read back.
 
-    Used where a plan would otherwise recompute a long lineage after an
-    executor loss; ``checkpoint()`` writes reliably to ``spark.checkpoint.dir``.
+    For results that several later steps read: they start from files that
+    outlive any executor, instead of computing the rows again.
     """
-    spark = df.sparkSession
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
-
-
-def path_join(*parts: str) -> str:
-    return os.path.join(*parts)
+    path = fresh_state_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

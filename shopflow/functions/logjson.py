@@ -22,11 +22,10 @@ KNOWN_KINDS = (ADD_TO_CART, PRODUCT_VIEW, PURCHASE)
 # The exact Source value that marks the end of a customer's login.
 LOGOUT_MARKER = "LoggedOut"
 
-_MALFORMED = "_malformed"
-ENVELOPE_SCHEMA = (
-    "timestamp STRING, CustomerId STRING, EventType STRING, Source STRING, "
-    f"{_MALFORMED} STRING"
-)
+# A line is read as the first element of an array that this object ends, so that
+# text after the line's object is seen too.
+_END = '{"_end":"1"}'
+ENVELOPE_SCHEMA = "ARRAY<STRUCT<timestamp: STRING, CustomerId: STRING, EventType: STRING, Source: STRING, _end: STRING>>"
 # Payload fields read as text: numbers keep their digits, strings their content.
 PAYLOAD_TEXT_SCHEMA = (
     "AddToCart STRUCT<ProductId: STRING, Price: STRING>, "
@@ -45,18 +44,15 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 MONEY = "decimal(38,2)"
 EXACT = "decimal(24,6)"
 
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED}
-
 
-def envelope(line: Column) -> Column:
-    """Decode a line into its envelope struct, keeping EventType as JSON text."""
-    return F.from_json(line, ENVELOPE_SCHEMA, _PERMISSIVE)
+def parsed(line: Column) -> Column:
+    """The JSON objects of a line, keeping EventType as JSON text, and the object that ends them."""
+    return F.from_json(F.concat(F.lit("["), line, F.lit(f",{_END}]")), ENVELOPE_SCHEMA)
 
 
-def is_json_object(env: Column, line: Column) -> Column:
-    """True when the decoded line was one complete JSON object and nothing else."""
-    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    return env.isNotNull() & env[_MALFORMED].isNull() & F.coalesce(alone, F.lit(False))
+def envelope(found: Column) -> Column:
+    """The envelope of a parsed line, or null unless the line was one complete JSON object and nothing else."""
+    return F.when((F.size(found) == 2) & (found[1]["_end"] == "1"), found[0])
 
 
 def finite(number: Column) -> Column:

@@ -19,26 +19,29 @@ ENVELOPE_FIELDS = ("timestamp", "CustomerId", "EventType", "Source")
 AMOUNT = "decimal(38,12)"
 
 
-def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def decode_lines(lines: DataFrame, line_col: str = "line", timed: bool = True) -> DataFrame:
     """Add the decoded envelope of each line.
 
     Adds ``timestamp``, ``CustomerId``, ``EventType`` (JSON text), ``Source``
     (all null for a line that is not one complete JSON object), ``is_json``,
-    ``kind`` (the tagged union's key), ``is_logout`` and ``event_time``.
+    ``kind`` (the tagged union's key), ``is_logout`` and, if ``timed``,
+    ``event_time``.
     """
-    # The envelope is emitted by a one-row generator: filters written later
-    # on decoded fields cannot be pushed below a Generate, so each line is
-    # parsed exactly once (and after any repartition of the scan).
-    env = F.inline(F.array(F.struct(lj.envelope(F.col(line_col)).alias("_env"))))
-    decoded = lines.select("*", env).withColumn("is_json", lj.is_json_object(F.col("_env"), F.col(line_col)))
-    fields = [F.when(F.col("is_json"), F.col("_env")[f]).alias(f) for f in ENVELOPE_FIELDS]
-    return (
-        decoded.select("*", *fields)
-        .drop("_env")
+    # The parsed line and the event time are each emitted by a one-row generator:
+    # filters written later on decoded fields cannot be pushed below a Generate,
+    # so each line is parsed exactly once.
+    found = F.inline(F.array(F.struct(lj.parsed(F.col(line_col)).alias("_found"))))
+    decoded = lines.select("*", found).withColumn("_env", lj.envelope(F.col("_found")))
+    fields = [F.col("_env")[f].alias(f) for f in ENVELOPE_FIELDS]
+    decoded = (
+        decoded.select("*", *fields, F.col("_env").isNotNull().alias("is_json"))
+        .drop("_env", "_found")
         .withColumn("kind", lj.event_kind(F.col("EventType")))
         .withColumn("is_logout", lj.is_logout(F.col("Source")))
-        .withColumn("event_time", parse_log_time(F.col("timestamp")))
     )
+    if not timed:
+        return decoded
+    return decoded.select("*", F.inline(F.array(F.struct(parse_log_time(F.col("timestamp")).alias("event_time")))))
 
 
 def passthrough(decoded: DataFrame) -> DataFrame:

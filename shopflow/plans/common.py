@@ -6,14 +6,13 @@ from shopflow.operators import batches, logs, transactions
 from shopflow.sources import tables
 
 
-def decoded_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.decode_lines(tables.log_lines(spark, tables_dir))
+def decoded_logs(spark: SparkSession, tables_dir: str, timed: bool = True) -> DataFrame:
+    return logs.decode_lines(tables.log_lines(spark, tables_dir), timed=timed)
 
 
-def decoded_logs_with_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded lines tagged with the micro-batch a live stream would read them in."""
-    raw = tables.log_lines(spark, tables_dir)
-    return batches.with_batch_id(logs.decode_lines(raw), batches.arrival_batches(raw))
+def log_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The micro-batches a live stream would read the log lines in."""
+    return batches.arrival_batches(tables.log_lines(spark, tables_dir))
 
 
 def typed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

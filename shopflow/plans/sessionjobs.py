@@ -4,27 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.times import seconds_between, utc_date
-from shopflow.operators import batches, carts, logs, sessions
-from shopflow.sources import tables
-from shopflow.plans.common import decoded_logs, decoded_logs_with_batches
+from shopflow.operators import carts, sessions
+from shopflow.plans.common import decoded_logs, log_arrivals
 
 
 def session_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changelog of the live session tracker, one row per touched customer and batch."""
-    return sessions.session_changelog(decoded_logs_with_batches(spark, tables_dir))
-
-
-def session_updates_with_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Changelog of the live tracker with its 5-minute idle timeout, clocked by file arrivals."""
-    raw = tables.log_lines(spark, tables_dir)
-    arrivals = batches.arrival_batches(raw)
-    lines = batches.with_batch_id(logs.decode_lines(raw), arrivals)
-    return sessions.session_changelog_with_timeout(lines, arrivals)
+    return sessions.session_changelog(decoded_logs(spark, tables_dir, timed=False), log_arrivals(spark, tables_dir))
 
 
 def session_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the tracker fed everything at once and then left idle past its timeout."""
-    return sessions.session_expiry(decoded_logs(spark, tables_dir))
+    return sessions.session_expiry(decoded_logs(spark, tables_dir, timed=False))
 
 
 def session_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,12 @@ def start_enrichment(spark: SparkSession, txn_dir: str, shoppers, out_dir: str,
     ``shoppers`` is a batch DataFrame read apart from the transaction folder
     (for example with ``read_shoppers_csv``).
     """
-    rows = enrich(sources.txn_file_stream(spark, txn_dir, **source_opts), shoppers)
-    return sinks.append_to_folder(rows, out_dir, checkpoint, trigger=trigger)
+    return enrich_arriving(sources.txn_file_stream(spark, txn_dir, **source_opts), shoppers, out_dir, checkpoint, trigger)
+
+
+def enrich_arriving(transactions, shoppers, out_dir: str, checkpoint: str, trigger=None):
+    """Append the shopper's name to each row of a transaction stream that has a known customer."""
+    return sinks.append_to_folder(enrich(transactions, shoppers), out_dir, checkpoint, trigger=trigger)
 
 
 def start_transaction_upsert(spark: SparkSession, txn_dir: str, table_dir: str, checkpoint: str,
