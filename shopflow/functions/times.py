@@ -15,19 +15,12 @@ def parse_log_time(text: Column) -> Column:
     """Parse log time text into a UTC TIMESTAMP, or null when it is not a valid time.
 
     The text must match the layout exactly (no surrounding spaces); the date
-    must exist, hours run 0-23 and minutes and seconds 0-59.  One regular
-    expression validates the layout and one split yields the parts, and the
-    result does not depend on the session time zone.
+    must exist, hours run 0-23 and minutes and seconds 0-59.  The text is
+    put in the order that a cast reads, in UTC, so the result does not depend
+    on the session time zone.
     """
-    parts = F.split(text, "[: ]")
-
-    def part(i: int) -> Column:
-        return parts.getItem(i).try_cast("int")
-
-    seconds = parts.getItem(5).try_cast("decimal(8,6)")
-    in_range = (part(3) <= 23) & (part(4) <= 59) & (seconds < 60)
-    stamp = F.try_make_timestamp(part(2), part(1), part(0), part(3), part(4), seconds, F.lit("UTC"))
-    return F.when(text.rlike(LOG_TIME_PATTERN), F.when(in_range, stamp))
+    in_order = F.regexp_replace(text, LOG_TIME_PATTERN, "$3-$2-$1 $4:$5:$6$7Z")
+    return F.when(text.rlike(LOG_TIME_PATTERN), in_order.try_cast("timestamp"))
 
 
 def utc_date(ts: Column) -> Column:
