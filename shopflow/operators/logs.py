@@ -5,7 +5,7 @@ identifying columns the source has (``line_id``, ``file_name``,
 ``arrived_at``, ``line_no`` for the log table; file path and modification
 time for a file stream).  Every operator here is a narrow projection or
 filter, so it pipelines inside one whole-stage-codegen span, works the same
-on a streaming frame, and needs no shuffle.
+on a streaming frame, and needs no shuffle; only ``first_copies`` groups lines.
 """
 
 from pyspark.sql import DataFrame
@@ -44,6 +44,17 @@ def decode_lines(lines: DataFrame, line_col: str = "line", timed: bool = True) -
     return decoded.select("*", F.inline(F.array(F.struct(parse_log_time(F.col("timestamp")).alias("event_time")))))
 
 
+def first_copies(lines: DataFrame) -> DataFrame:
+    """The first arrival of every distinct line text.
+
+    ``min`` over (arrived_at, file_name, line_no) combines map-side, so a
+    text repeated millions of times (an error page, a re-sent file) reaches
+    the shuffle as one row per task.
+    """
+    first = F.min(F.struct("arrived_at", "file_name", "line_no", "line_id"))
+    return lines.groupBy("line").agg(first.alias("f")).select("f.line_id", "f.file_name", "f.arrived_at", "line")
+
+
 def passthrough(decoded: DataFrame) -> DataFrame:
     """The four envelope fields as text, one row per line."""
     return decoded.select(*ENVELOPE_FIELDS)
