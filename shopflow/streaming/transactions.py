@@ -33,10 +33,10 @@ def start_transaction_upsert(spark: SparkSession, txn_dir: str, table_dir: str,
     rows = sources.txn_file_stream(spark, txn_dir, **source_opts).where(F.col("transactionId").isNotNull())
 
     def write(batch, batch_id):
-        sinks.merge_batch(
-            batch.select("transactionId", "customerId", "itemId", "amountId", "file_name", "arrived_at"),
-            batch_id, table_dir, "transactionId", order_by=["arrived_at", "file_name"],
-        )
+        # A part of a file is read in order, so this number puts its lines in order.
+        lines = batch.select("transactionId", "customerId", "itemId", "amountId", "file_name", "arrived_at",
+                             F.col("block_start").alias("_part"), F.monotonically_increasing_id().alias("_line"))
+        sinks.merge_batch(lines, batch_id, table_dir, "transactionId", order_by=["arrived_at", "file_name", "_part", "_line"])
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if trigger:

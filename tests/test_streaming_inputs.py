@@ -171,3 +171,21 @@ def test_a_failing_output_stops_the_others(spark, scratch_dir):
     with pytest.raises(RuntimeError, match="bad"):
         storefront.run_until_any_fails(queries, timeout_s=120)
     assert not queries["good"].isActive
+
+
+def test_the_last_line_of_a_transaction_wins_within_a_file(spark, scratch_dir):
+    lines = ["transactionId,customerId,itemId,amountId", *(f"{k % 5},11,5,{k}" for k in range(40))]
+    land(f"{scratch_dir}/txns", 0, lines, ".csv")
+    run_once(live_txn.start_transaction_upsert(spark, f"{scratch_dir}/txns", f"{scratch_dir}/table", f"{scratch_dir}/ck", trigger=NOW))
+    assert {r.transactionId: r.amountId for r in sinks.read_snapshot(spark, f"{scratch_dir}/table").collect()} == {k: 35.0 + k for k in range(5)}
+
+
+def test_enrichment_from_a_shopper_file(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/dim")
+    with open(f"{scratch_dir}/dim/shoppers.csv", "w", encoding="utf-8") as fh:
+        fh.write("customerId,customerName\n011,Ann\n12, Bo \n12,カナ\n,Nobody\n13,\n")
+    shoppers = live_txn.read_shoppers_csv(spark, f"{scratch_dir}/dim/shoppers.csv")
+    land(f"{scratch_dir}/txns", 0, ["transactionId,customerId,itemId,amountId", "1,011,5,2", "2,12,5,3", "3,11,5,4", "4,13,5,5"], ".csv")
+    run_once(live_txn.start_enrichment(spark, f"{scratch_dir}/txns", shoppers, f"{scratch_dir}/out", f"{scratch_dir}/ck", trigger=NOW))
+    found = spark.read.parquet(f"{scratch_dir}/out").select("transactionId", "customerName").collect()
+    assert sorted(map(tuple, found), key=repr) == [(1, "Ann"), (2, " Bo "), (2, "カナ"), (4, None)]
