@@ -1,12 +1,10 @@
 """What the corpus operators share: reading documents, and tables kept between steps."""
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.config import fresh_state_dir
+
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -20,13 +18,8 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """A new path in the cluster's shared checkpoint folder.
-
-    Only a session without ``spark.checkpoint.dir``, such as a test's, gets a
-    local temporary folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="shopflow-")
-    return os.path.join(root, f"corpus-{uuid.uuid4().hex}")
+    """A new path in the cluster's shared checkpoint folder."""
+    return fresh_state_dir(spark, "corpus")
 
 
 def kept(df: DataFrame) -> DataFrame:

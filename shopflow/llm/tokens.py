@@ -82,7 +82,8 @@ class WordTokenizer:
         stems, ids, ends = self.stems, self.ids, self.ends
         for word in self.numbers.new:
             stem = word.rstrip(TAIL_MARKS)
-            if stem != word and stem and stem[-1].isalpha():
+            # The lower case of a letter may end in a mark that joins those after it.
+            if stem != word and stem and stem[-1].isalpha() and stem[-1].lower()[-1].isalpha():
                 ids += stems[stem]
                 ids += stems[word[len(stem):]]
             elif word:

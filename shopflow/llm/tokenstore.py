@@ -1,8 +1,8 @@
 """Documents as compressed token ids in files, written in document order and read back.
 
 The store is a Parquet folder.  A row is a segment: whole documents one after
-the other, with their ids and lengths, the coded blocks of their token ids and
-a checksum of those ids.
+the other, with their ids and lengths, and the coded blocks of their token ids
+with a checksum for each block.
 """
 
 import zlib
@@ -23,7 +23,13 @@ END_ID = 1
 #: About this many characters of text go to one segment; a longer document has one of its own.
 SEGMENT_CHARS = 10_000_000
 
-SEGMENT = "part int, segment int, doc_ids array<{id}>, lengths array<int>, n_tokens long, sizes array<int>, blocks binary, ids_crc32 long"
+SEGMENT = "part int, segment int, doc_ids array<{id}>, lengths array<int>, n_tokens long, sizes array<int>, blocks binary, checks array<long>"
+
+
+def checksums(ids: np.ndarray) -> list[int]:
+    """A checksum for the ids of each block."""
+    data, size = ids.astype("<u4").tobytes(), 4 * rangecoder.BLOCK
+    return [zlib.crc32(data[at : at + size]) for at in range(0, len(data), size)]
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str) -> None:
@@ -42,9 +48,9 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str) -> None:
         names = pa.concat_arrays([names for names, _, _ in held])
         row = {"part": TaskContext.get().partitionId(), "segment": number, "doc_ids": names.to_pylist(),
                "lengths": np.concatenate([n for _, _, n in held]), "n_tokens": len(ids), "sizes": sizes,
-               "blocks": blocks, "ids_crc32": zlib.crc32(ids.astype("<u4").tobytes())}
+               "blocks": blocks, "checks": checksums(ids)}
         types = {"part": pa.int32(), "segment": pa.int32(), "doc_ids": pa.list_(names.type), "lengths": pa.list_(pa.int32()),
-                 "n_tokens": pa.int64(), "sizes": pa.list_(pa.int32()), "blocks": pa.binary(), "ids_crc32": pa.int64()}
+                 "n_tokens": pa.int64(), "sizes": pa.list_(pa.int32()), "blocks": pa.binary(), "checks": pa.list_(pa.int64())}
         return pa.RecordBatch.from_arrays([pa.array([row[k]], t) for k, t in types.items()], names=list(types))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,8 +73,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str) -> None:
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """One row per stored document: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
 
-    ``start`` counts the ids of all documents before it.  A segment whose ids
-    don't match their checksum ends the read with an error.
+    ``start`` counts the ids of all documents before it.  A block whose ids
+    don't match their checksum ends the read with an error that names it.
     """
     segments = spark.read.parquet(path)
     parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
@@ -85,8 +91,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 names = batch.column("doc_ids")[k].values
                 lengths, sizes = (batch.column(c)[k].values.to_numpy() for c in ("lengths", "sizes"))
                 ids = rangecoder.decode(batch.column("blocks")[k].as_py(), sizes, int(lengths.sum()))
-                if zlib.crc32(ids.astype("<u4").tobytes()) != batch.column("ids_crc32")[k].as_py():
-                    raise ValueError(f"segment {batch.column('segment')[k]} of part {batch.column('part')[k]} is damaged")
+                wrong = [n for n, (a, b) in enumerate(zip(checksums(ids), batch.column("checks")[k].as_py(), strict=True)) if a != b]
+                if wrong:
+                    raise ValueError(f"blocks {wrong} of segment {batch.column('segment')[k]} in part {batch.column('part')[k]} are damaged")
                 ends = np.cumsum(lengths, dtype=np.int64)
                 for a in range(0, len(names), 4096):
                     cut = [ids[e - n : e].tobytes() for e, n in zip(ends[a : a + 4096], lengths[a : a + 4096], strict=True)]
@@ -96,7 +103,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                          pa.array((ends - lengths)[a : a + 4096]), pa.array(lengths[a : a + 4096].astype(np.int64)), pa.array(cut, pa.binary())],
                         names=["part", "segment", "doc_id", "in_segment", "n_tokens", "ids"])
 
-    found = segments.select("part", "segment", "doc_ids", "lengths", "sizes", "blocks", "ids_crc32").mapInArrow(
+    found = segments.select("part", "segment", "doc_ids", "lengths", "sizes", "blocks", "checks").mapInArrow(
         decode, f"part int, segment int, doc_id {element}, in_segment long, n_tokens long, ids binary")
     # The starts are a row for each segment, thousands of documents, so they may be sent to all tasks.
     return found.join(F.broadcast(starts), ["part", "segment"]).select(

@@ -51,7 +51,8 @@ class BlockMaxIndex:
         self.prior = (labels[~filled].sum() + labels.mean()) / ((~filled).sum() + 1) if len(labels) else 0.0
         # Like examples side by side keep the blocks' bounds tight.
         order = np.flatnonzero(filled)
-        order = order[np.lexsort((ids[order], vectors[order].argmax(axis=1)))]
+        if len(order):
+            order = order[np.lexsort((ids[order], vectors[order].argmax(axis=1)))]
         vectors, self.labels, self.ids = vectors[order], labels[order], ids[order]
         self.blocks = -(-len(order) // BLOCK)
         term, example = np.nonzero(vectors.T)
@@ -59,7 +60,7 @@ class BlockMaxIndex:
         self.starts = np.searchsorted(term * self.blocks + example // BLOCK, np.arange(vectors.shape[1] * self.blocks + 1))
         padded = np.zeros((self.blocks * BLOCK, vectors.shape[1]), vectors.dtype)
         padded[: len(order)] = vectors
-        self.most = padded.reshape(self.blocks, BLOCK, -1).max(axis=1).T.copy()
+        self.most = padded.reshape(self.blocks, BLOCK, vectors.shape[1]).max(axis=1).T.copy()
 
     def _cosines(self, terms, weights, blocks):
         """Cosines with the examples of some blocks, from those blocks' postings alone."""
@@ -140,7 +141,8 @@ def score_toxicity(docs: DataFrame, model) -> DataFrame:
 
     The score is how likely a text is toxic.  Whole texts count.  A text with
     none of the words, empty and null ones included, gets the share of toxic
-    examples among such texts.  Repeated rows score alike; other columns are
+    examples among such texts; so do all texts where the examples are too few to
+    tell any word, and without examples that share is 0.  Repeated rows score alike; other columns are
     never looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the number of examples

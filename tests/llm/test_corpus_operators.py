@@ -236,3 +236,54 @@ def test_classifiers_score_odd_rows(spark, odd):
         assert len(scores) == len(ODD) + 1 and all(0 <= s <= 1 for s in scores)
     good = quality.accepted(odd, quality.train(labelled.limit(0)))
     assert good.columns == odd.columns
+
+
+def test_nearest_examples_against_all_cosines():
+    draw = np.random.default_rng(8)
+    vectors = draw.random((700, 40)) * (draw.random((700, 40)) < 0.1)
+    vectors /= np.sqrt((vectors**2).sum(axis=1, keepdims=True)) + 1e-12
+    index = toxicity.BlockMaxIndex(vectors, (draw.random(700) < 0.3).astype(float), np.array([str(k) for k in range(700)], object))
+    places = {name: k for k, name in enumerate(index.ids)}
+    for own in vectors[:100]:
+        terms = np.flatnonzero(own)
+        at, cosines = index.nearest(terms, own[terms])
+        every = np.array([vectors[int(name)] @ own for name in places])
+        best = np.sort(every[every > 0])[::-1][: toxicity.NEIGHBOURS]
+        assert np.allclose(cosines, best) and np.allclose(every[at], cosines)
+
+
+@pytest.mark.parametrize("labels", [[], [1], [0, 0], [0, 1, 1, 0]])
+def test_toxicity_with_too_few_examples_is_their_share(spark, odd, labels):
+    rows = [(k, prose(20, k), label) for k, label in enumerate(labels)]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, label INT"))
+    scores = {r.score for r in toxicity.score_toxicity(odd, model).collect()}
+    assert len(scores) == 1 and 0 <= scores.pop() <= 1
+
+
+def test_token_ids_of_random_strings():
+    own = word_tokenizer(default_vocabulary())
+    draw = random.Random(12)
+    letters = ["İ", "ı", "ß", "é", "e\u0301", "Σ", "ς", "a", "Z", "'s", "7", "漢", "\U0001f600", " ", "\n", *".,;:!?*$%&#|'-_"]
+    texts = ["MİLLETVEKİLLERİ, CUMHURİYETİ!"] + ["".join(draw.choice(letters) for _ in range(draw.randint(1, 12))) for _ in range(4000)]
+    ids, lengths = own.encode(texts)
+    found = np.split(ids, np.cumsum(lengths)[:-1])
+    wrong = [t for t, got in zip(texts, found, strict=True) if got.tolist() != own.tokenizer.encode(t, add_special_tokens=False).ids]
+    assert not wrong
+
+
+def test_stored_ids_are_the_tokenizers(spark, odd, scratch_dir):
+    tokenstore.write_tokens(odd.where("doc_id != 5"), f"{scratch_dir}/tokens", default_vocabulary())
+    tokenizer = word_tokenizer(default_vocabulary()).tokenizer
+    texts = dict(zip(ODD_IDS, ODD, strict=True))
+    for row in tokenstore.read_tokens(spark, f"{scratch_dir}/tokens").where("doc_id IS NOT NULL").collect():
+        want = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids + [tokenstore.END_ID]
+        assert np.frombuffer(bytes(row.ids), np.uint32).tolist() == want
+
+
+def test_a_damaged_block_is_named(spark, odd, scratch_dir):
+    tokenstore.write_tokens(odd, f"{scratch_dir}/tokens", default_vocabulary())
+    segments = spark.read.parquet(f"{scratch_dir}/tokens")
+    damaged = F.transform("checks", lambda check, n: F.when(n == 1, check + 1).otherwise(check))
+    segments.withColumn("checks", damaged).write.parquet(f"{scratch_dir}/damaged")
+    with pytest.raises(Exception, match=r"blocks \[1\] of segment"):
+        tokenstore.read_tokens(spark, f"{scratch_dir}/damaged").collect()
