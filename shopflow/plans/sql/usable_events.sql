@@ -1,5 +1,5 @@
 -- First copies of the lines that name a customer and a time, with the amount of purchases.
-SELECT d.line_id, d.arrived_at, CustomerId, event_time, kind, is_logout,
+SELECT d.line_id, d.arrived_at, CustomerId, event_time, kind, is_logout, et,
        json_type(et->'Purchase') = 'ARRAY' AND json_array_length(et->'Purchase') > 0 AS bought,
        list_sum(list_transform(CASE WHEN json_type(et->'Purchase') = 'ARRAY' THEN json_extract(et, '$.Purchase[*]') END,
            lambda it: CASE WHEN regexp_full_match(it->>'Price', '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
