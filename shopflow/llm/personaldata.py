@@ -41,6 +41,10 @@ def _is_card(text: str) -> bool:
     return 12 <= len(digits) <= 19 and (sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
 
 
+def _is_address(text: str) -> bool:
+    return all(len(n.lstrip("0")) <= 3 and int(n) <= 255 for n in text.split("."))
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     done, at = 0, text.find("@")
     while at >= 0:
@@ -59,7 +63,7 @@ def by_pattern(text: str) -> list[tuple[int, int, int]]:
     if not TELLING.search(text):
         return []
     found = [(a, 0, b) for a, b in _emails(text)]
-    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(n.lstrip("0")) <= 3 and int(n) <= 255 for n in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if _is_address(m[0])]
     found += [(m.start(), 2, m.end()) for m in CARD.finditer(text) if _is_card(m[0])]
     found += [(m.start(), 3, m.end()) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return sorted(found)
@@ -123,6 +127,31 @@ def train(docs: DataFrame) -> Tagger | None:
     return tagger
 
 
+def checked(text: str, start: int, kind: int, end: int) -> list[tuple[int, int, int]]:
+    """What of a tagged span keeps its kind's rules: as many digits, and a card's check digit.
+
+    Card numbers side by side are cut apart at the blanks and dashes between
+    their groups of digits.
+    """
+    own = text[start:end]
+    if own != own.strip():
+        return []
+    if kind == 0:
+        return [(start, kind, end)] if "@" in own[1:-1] else []
+    if kind == 1:
+        return [(start, kind, end)] if IP.fullmatch(own) and _is_address(own) else []
+    if kind == 3:
+        return [(start, kind, end)] if 9 <= len(_digits(own)) <= 15 else []
+    groups, found, first = [m.span() for m in re.finditer("[0-9]+", own)], [], 0
+    while first < len(groups):
+        a = groups[first][0]
+        ends = [k for k in range(first, len(groups)) if len(_digits(own[a : groups[k][1]])) <= 19 and _is_card(own[a : groups[k][1]])]
+        if ends:
+            found.append((start + a, kind, start + groups[ends[-1]][1]))
+        first = ends[-1] + 1 if ends else first + 1
+    return found
+
+
 def _added(tagger: Tagger, found: list[tuple[str, list[tuple[int, int, int]]]]) -> list[list[tuple[int, int, int]]]:
     """What the tagger finds beside the known spans of each text."""
     spots = [(k, a, b) for k, (text, spans) in enumerate(found) for a, b in places(text, spans)]
@@ -134,10 +163,9 @@ def _added(tagger: Tagger, found: list[tuple[str, list[tuple[int, int, int]]]])
             while end < len(tags) and tags[end] == tags[at] + 1:
                 end += 1
             kind, a, b = int(tags[at]) // 2, start + at, start + end
-            own = text[a:b]
-            complete = "@" in own[1:-1] if kind == 0 else len(_digits(own)) >= DIGITS
-            if complete and own == own.strip() and not any(a < e and s < b for s, _, e in spans + more[k]):
-                more[k].append((a, kind, b))
+            for span in checked(text, a, kind, b):
+                if not any(span[0] < e and s < span[2] for s, _, e in spans + more[k]):
+                    more[k].append(span)
     return more
 
 

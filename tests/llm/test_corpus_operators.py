@@ -287,3 +287,12 @@ def test_a_damaged_block_is_named(spark, odd, scratch_dir):
     segments.withColumn("checks", damaged).write.parquet(f"{scratch_dir}/damaged")
     with pytest.raises(Exception, match=r"blocks \[1\] of segment"):
         tokenstore.read_tokens(spark, f"{scratch_dir}/damaged").collect()
+
+
+@pytest.mark.parametrize("kind,text,want", [
+    (2, "4111 1111 1111 1112", []), (2, "4111 1111 1111 1111 5500-0000-0000-0004", [(0, 19), (20, 39)]), (2, "12 4111111111111111", [(3, 19)]),
+    (3, "0171 555 01234", [(0, 14)]), (3, "555 012", []), (1, "10.0.0.300", []), (1, "10.0.0.3", [(0, 8)]), (0, "ann@mail", [(0, 8)]), (0, "@mail", []),
+])
+def test_tagged_spans_keep_the_rules_of_their_kind(kind, text, want):
+    # All numbers are made up for the test.
+    assert [(a, b) for a, _, b in personaldata.checked(text, 0, kind, len(text))] == want
