@@ -35,10 +35,15 @@ SPLITS = 3
 RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY * (1 - (1 - SIMILARITY) ** BRANCHES) ** SPLITS))
 #: By sketch: sets this close to a bucket's pivot are left to it, as whatever is
 #: similar to them is at least LINKED to the pivot too.
-CLOSE, LINKED = 0.7, 0.4
+CLOSE, LINKED = 0.7, 0.35
 #: Sets compared with each other at once, and their shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 400, 3_000_000
 CELLS = 4_000_000
+#: The width of the rings around a component's center, and how many of them make the distance of linked sets.
+RING = 0.02
+NEAR_RINGS = round((1 - SIMILARITY) / RING)
+#: Blocks of a ring are numbered below this.
+SALTS = 1 << 40
 
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 32, SKETCH, np.uint64).astype(np.uint32) | np.uint32(1)
 
@@ -132,42 +137,34 @@ def _compare_to_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays(columns, names=["bucket", "text_key", "sketch", "n", "pivot", "same"])
 
 
-def _in_block_pairs(members: DataFrame, blocks: Column) -> DataFrame:
-    """Members dealt to ``blocks`` blocks, once for each pair of blocks that has theirs."""
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("text_key"), blocks).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
-    return dealt.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-
-
 def _candidates(marks: DataFrame) -> DataFrame:
     """Links between texts that may be similar, enough to hold each such group together."""
-    links = []
-
-    def link(members: DataFrame) -> None:
-        ordered = members.select("bucket", "text_key", "sketch").repartition("bucket").sortWithinPartitions("bucket", "text_key")
-        links.append(ordered.mapInArrow(_link_buckets, "a long, b long"))
-
-    keys = marks.select("text_key", F.explode("buckets").alias("bucket"))
+    sketches = marks.select(F.col("text_key").alias("pivot"), F.col("sketch").alias("pivot_sketch"))
+    members = marks.select(F.explode("buckets").alias("bucket"), "text_key", "sketch")
+    small, links = [], []
     for level in range(SPLITS + 1):
-        sizes = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        shared = kept(keys.join(sizes, "bucket").join(marks.select("text_key", "sketch"), "text_key"))
-        link(shared.where(F.col("n") <= BUCKET))
-        large = shared.where(F.col("n") > BUCKET)
+        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("text_key").alias("pivot"))
+        large = kept(sizes.where(F.col("n") > BUCKET).join(sketches, "pivot"))
         if large.isEmpty():
-            return reduce(DataFrame.union, links).distinct()
-        pivots = large.groupBy("bucket").agg(F.min(F.struct("text_key", "sketch")).alias("p"))
-        pivots = pivots.select("bucket", F.col("p.text_key").alias("pivot"), F.col("p.sketch").alias("pivot_sketch"))
-        compared = kept(large.join(pivots, "bucket").where("text_key != pivot").mapInArrow(
+            small.append(members)
+            break
+        small.append(members.join(large, "bucket", "left_anti"))
+        compared = kept(members.join(large, "bucket").where("text_key != pivot").select("bucket", "text_key", "sketch", "n", "pivot", "pivot_sketch").mapInArrow(
             _compare_to_pivot, "bucket long, text_key long, sketch binary, n long, pivot long, same double"))
         links.append(compared.where(F.col("same") >= LINKED).select("text_key", "pivot"))
         rest = compared.where(F.col("same") < CLOSE)
-        paths = [F.xxhash64("bucket", F.lit(branch), F.substring("sketch", F.pmod(F.xxhash64("bucket", F.lit(branch)), F.lit(SKETCH)).cast("int") + 1, F.lit(1)))
-                 for branch in range(BRANCHES)]
-        keys = kept(rest.select("text_key", F.explode(F.array(*paths)).alias("bucket")))
-    # Where further splits don't help, all are compared with all, block by block.
-    blocks = F.ceil(F.col("n") / BUCKET)
-    link(_in_block_pairs(rest, blocks).withColumn("bucket", F.xxhash64("bucket", "left", "right")))
-    return reduce(DataFrame.union, links).distinct()
+        if level < SPLITS:
+            paths = [F.xxhash64("bucket", F.lit(branch), F.substring("sketch", F.pmod(F.xxhash64("bucket", F.lit(branch)), F.lit(SKETCH)).cast("int") + 1, F.lit(1)))
+                     for branch in range(BRANCHES)]
+            members = kept(rest.select(F.explode(F.array(*paths)).alias("bucket"), "text_key", "sketch"))
+        else:
+            # Where further splits don't help, all are compared with all, block by block.
+            blocks = F.ceil(F.col("n") / BUCKET)
+            dealt = rest.withColumn("block", F.pmod(F.xxhash64("text_key"), blocks))
+            dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            small.append(dealt.select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"), "text_key", "sketch"))
+    ordered = reduce(DataFrame.union, [s.select("bucket", "text_key", "sketch") for s in small]).repartition("bucket").sortWithinPartitions("bucket", "text_key")
+    return reduce(DataFrame.union, links, ordered.mapInArrow(_link_buckets, "a long, b long"))
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -220,6 +217,80 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 names=["component", "text_key", "n", "shingles"])
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many sets of a component hold each shingle."""
+    for batch in batches:
+        component = batch.column("component").to_numpy()
+        sets = [np.frombuffer(s, np.uint32) for s in batch.column("shingles").to_pylist()]
+        for one in np.unique(component):
+            shingle, n = np.unique(np.concatenate([sets[k] for k in np.flatnonzero(component == one)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), one)), pa.array(shingle.astype(np.int64)), pa.array(n)], names=["component", "shingle", "n"])
+
+
+def ring(shingles: np.ndarray, center: np.ndarray) -> int:
+    """The ring around ``center`` that a set lies in, by Jaccard distance; both are sorted."""
+    shared = np.isin(shingles, center, assume_unique=True).sum()
+    return int((1 - shared / (len(shingles) + len(center) - shared)) / RING + 1e-9)
+
+
+def _find_rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        centers = batch.column("center")
+        rings = [ring(np.frombuffer(s, np.uint32), centers[k].values.to_numpy()) if centers[k].is_valid else NEAR_RINGS
+                 for k, s in enumerate(batch.column("shingles").to_pylist())]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("component", "text_key", "n", "shingles")), pa.array(rings, pa.int64())],
+                                         names=["component", "text_key", "n", "shingles", "ring"])
+
+
+def _in_rings(sets: DataFrame) -> DataFrame:
+    """The sets with their ``ring`` around what most sets of their component hold.
+
+    Components that are compared at once need none: all their sets share a ring
+    that settles nothing.
+    """
+    large = sets.groupBy("component").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("total"))
+    large = kept(large.where((F.col("members") > BLOCK_SETS) | (F.col("total") > BLOCK_SHINGLES)).select("component", "members"))
+    if large.isEmpty():
+        return sets.withColumn("ring", F.lit(NEAR_RINGS).cast("long"))
+    counts = sets.join(large, "component", "left_semi").mapInArrow(_count_shingles, "component long, shingle long, n long")
+    held = counts.groupBy("component", "shingle").agg(F.sum("n").alias("n")).join(large, "component").where("2 * n > members")
+    # Fewer than two times the shingles of an average set.
+    centers = held.groupBy("component").agg(F.sort_array(F.collect_list("shingle")).alias("center"))
+    return kept(sets.join(centers, "component", "left").mapInArrow(_find_rings, "component long, text_key long, n long, shingles binary, ring long"))
+
+
+def _links_of_sets(sets: DataFrame) -> DataFrame:
+    """``text_key``, ``first`` and ``links``: links counted in parts, and a text that each part leads to.
+
+    By the triangle inequality, the rings of two sets often settle whether they
+    are similar.  Only the sets of other pairs of rings are compared, in blocks.
+    """
+    sets = _in_rings(sets)
+    salts = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES))
+    rings = sets.groupBy("component", "ring").agg(F.count(F.lit(1)).alias("members"), F.min("text_key").alias("first"), salts.alias("salts"))
+    rings = rings.groupBy("component").agg(F.collect_list(F.struct("ring", "members", "first", "salts")).alias("rings"))  # 1 / RING at most
+    placed = sets.join(rings, "component")
+
+    def surely_linked(other: Column) -> Column:
+        return F.col("ring") + other["ring"] + 2 <= NEAR_RINGS
+
+    def unsettled(other: Column) -> Column:
+        return ~surely_linked(other) & (F.abs(F.col("ring") - other["ring"]) <= NEAR_RINGS)
+
+    others = F.aggregate(F.filter("rings", surely_linked), F.lit(0).cast("long"), lambda n, r: n + r["members"])
+    itself = F.when(2 * F.col("ring") + 2 <= NEAR_RINGS, 1).otherwise(0)
+    settled = placed.select("text_key", F.array_min("rings")["first"].alias("first"), (others - itself).alias("links"))
+
+    own = F.filter("rings", lambda r: r["ring"] == F.col("ring"))[0]["salts"]
+    blocks = F.flatten(F.transform(F.filter("rings", unsettled), lambda r: F.transform(
+        F.sequence(F.lit(0).cast("long"), r["salts"] - 1), lambda salt: r["ring"] * SALTS + salt)))
+    dealt = placed.withColumn("block", F.col("ring") * SALTS + F.pmod(F.xxhash64("text_key"), own)).withColumn("other", F.explode(blocks))
+    compared = dealt.select(
+        "component", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "text_key", "block", "shingles"
+    ).groupBy("component", "left", "right").applyInArrow(_compare_sets, "text_key long, first long, links long")
+    return kept(compared.union(settled).where("links > 0"))
+
+
 def similar_texts(rows: DataFrame) -> DataFrame:
     """``text_key``, ``class`` and ``links`` of the texts that have a similar one.
 
@@ -230,15 +301,9 @@ def similar_texts(rows: DataFrame) -> DataFrame:
     marks = rows.select("text_key", "text").mapInArrow(_sketch_texts, "text_key long, sketch binary, buckets array<long>")
     marks = kept(marks.dropDuplicates(["text_key"]))
     groups = components(_candidates(marks))
-    groups = kept(groups.select("component", F.col("node").alias("text_key")).union(groups.select("component", "component")).distinct())
-    sets = rows.select("text_key", "text").dropDuplicates(["text_key"]).join(groups, "text_key")
-    sets = kept(sets.mapInArrow(_shingle_sets, "component long, text_key long, n long, shingles binary"))
-    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES))
-    totals = sets.groupBy("component").agg(blocks.alias("blocks"))
-    dealt = _in_block_pairs(sets.join(totals, "component"), F.col("blocks"))
-    found = dealt.select("component", "left", "right", "text_key", "block", "shingles").groupBy("component", "left", "right").applyInArrow(
-        _compare_sets, "text_key long, first long, links long")
-    found = kept(found.where("links > 0"))
+    groups = kept(groups.select("component", F.col("node").alias("text_key")).union(groups.select("component", "component").distinct()))
+    sets = rows.select("text_key", "text").join(groups, "text_key").dropDuplicates(["text_key"])
+    found = _links_of_sets(kept(sets.mapInArrow(_shingle_sets, "component long, text_key long, n long, shingles binary")))
     classes = components(found.select("text_key", "first"))
     return found.groupBy("text_key").agg(F.sum("links").alias("links")).join(
         classes.withColumnRenamed("node", "text_key"), "text_key", "left"

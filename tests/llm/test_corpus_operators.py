@@ -84,6 +84,25 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     assert [found[k].links for k in range(25, 30)] == [0] * 5
 
 
+def test_links_of_a_large_class_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(nearjoin, "BLOCK_SETS", 8)
+    own, draw, texts = prose(200, 70).split(), random.Random(5), []
+    for k in range(60):
+        words = list(own)
+        for i in draw.sample(range(200), k % 7):
+            words[i] = f"new{k}x{i}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    distinct = {t: s for t, s in zip(texts, sets, strict=True)}
+    links = [sum(t != u and len(s & v) >= 0.8 * len(s | v) for u, v in distinct.items()) for t, s in zip(texts, sets, strict=True)]
+    found = {r.doc_id: r for r in nearjoin.near_duplicates(table(spark, texts)).collect()}
+    assert [found[k].links for k in range(60)] == links and max(links) > 30
+    joined = {0}
+    while more := {k for k in range(60) if k not in joined and any(len(sets[k] & sets[j]) >= 0.8 * len(sets[k] | sets[j]) for j in joined)}:
+        joined |= more
+    assert {k for k in range(60) if found[k].class_id == 0} == joined
+
+
 def test_benchmark_items_are_found(spark, odd, nothing):
     items = [(k, prose(30, 500 + k)) for k in range(10)] + [(10, None), (11, "too short")]
     benchmark = spark.createDataFrame(items, "item_id BIGINT, text STRING")
