@@ -25,6 +25,8 @@ COMMON_SHARE = 0.5
 #: The share of the documents with a template's words that must have the template; chance meetings of common words have less.
 TEMPLATE_SHARE = 0.1
 FIELD = "<*>"
+#: A template's lines are dealt to so many tasks, as one may hold a large part of all lines.
+SPREAD = 8
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_words: int = MIN_WORDS) -> DataFrame:
@@ -32,15 +34,15 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, mi
 
     Returns the given columns with ``text`` rewritten, and ``dropped_lines``,
     how many lines left it, in place of any such column given.  A template recurs when at least ``min_documents``
-    documents have it; lines under ``min_words`` words always stay, as do blank
-    lines.  Null texts stay null and count for nothing.  Rows with the same id
+    documents have it; lines under ``min_words`` words always stay, as do lines
+    without a letter or digit, such as closing brackets.  Null texts stay null and count for nothing.  Rows with the same id
     and text count as one document.  A document may end up empty but is never
     dropped.
     """
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc_key"))
     lines = rows.select(
         "doc_key", F.col("row.doc_id").alias("doc_id"), F.posexplode(F.split("row.text", "\n")).alias("line_no", "line")
-    ).where((F.length("line") >= 2 * min_words - 1) & F.col("line").rlike(r"[^ \t\r]"))
+    ).where((F.length("line") >= 2 * min_words - 1) & F.col("line").rlike(r"[\p{L}\p{N}]"))
     words = F.split(F.trim("line"), r"[ \t\r]+")
     lead = F.transform(F.slice(words, 1, LEADING_WORDS), lambda w: F.when(w.rlike("[0-9]"), F.lit(FIELD)).otherwise(w))
     lines = lines.select("doc_key", "doc_id", "line_no", words.alias("words"), lead.alias("lead")).where(F.size("words") >= min_words)
@@ -71,8 +73,10 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, mi
     documents = F.count_distinct("doc_key")
     recurs = (documents >= min_documents) & (documents >= F.max("sharing") * TEMPLATE_SHARE)
     shared = found.groupBy("template").agg(recurs.alias("recurs"), first.alias("keeper")).where("recurs")
+    shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    found = found.withColumn("part", F.pmod("doc_key", F.lit(SPREAD)).cast("int"))
     dropped = (
-        found.join(shared, "template").where("doc_key != keeper")
+        found.join(shared, ["template", "part"]).where("doc_key != keeper")
         .groupBy("doc_key").agg(F.collect_set("line_no").alias("gone"))
     )
     marked = rows.join(dropped, "doc_key", "left")

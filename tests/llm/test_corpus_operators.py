@@ -118,6 +118,13 @@ def test_benchmark_items_are_found(spark, odd, nothing):
     assert decontaminate.contaminated(odd, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(0, "Who wrote Hamlet?"), (1, "who wrote"), (2, "the capital of all of Peru"), (3, "?!")], "item_id BIGINT, text STRING")
+    texts = ["", f"{prose(40, 1)} who wrote, hamlet", "Hamlet who", "wrote Hamlet", "the capital of Peru", "so THE capital of all of Peru.", None]
+    found = {r.doc_id: r.item_ids for r in decontaminate.contaminated(table(spark, texts), benchmark).collect()}
+    assert found == {1: [0, 1], 5: [2]}
+
+
 def test_reworded_items_against_brute_force(spark):
     items = [(k, prose(8 + k % 40, 2000 + k)) for k in range(120)]
     texts, draw = [], random.Random(7)
@@ -233,6 +240,12 @@ def test_repeated_field_values_share_a_template_at_any_size(spark, count):
     assert [r.doc_id for r in found.where("dropped_lines = 0").collect()] == [0]
 
 
+def test_lines_of_marks_alone_stay(spark):
+    texts = [f"{prose(20, k)}\n}}\n-----\nHome" for k in range(5)]
+    found = sorted(linededup.drop_recurring_lines(table(spark, texts)).collect())
+    assert [r.text for r in found] == [texts[0], *(t.removesuffix("\nHome") for t in texts[1:])]
+
+
 def test_short_lines_recur_by_all_their_words(spark):
     texts = [f"Home\n\n{prose(20, k)}\nAll rights reserved.\nPage {k} of 9" for k in range(4)]
     found = sorted(linededup.drop_recurring_lines(table(spark, texts)).collect())
