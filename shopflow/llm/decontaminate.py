@@ -9,7 +9,7 @@ items are looked up word for word.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.common import kept, read_table, texts
 from shopflow.llm.tokens import chunks
-from shopflow.llm.words import Shingler
+from shopflow.llm.words import Shingler, word_hashes
 
 #: Words are hashed to so many terms, and terms mapped to so many latent dimensions.
 TERMS, DIMENSIONS = 1 << 13, 128
 #: A passage is two steps long; passages begin at every step.
 STEP = 8
-#: The decomposition is fitted on about this many documents, with all benchmark items.
-FIT_DOCUMENTS = 200
 #: Words that a candidate shares with the item's passage at least.
 SHARED_WORDS = 5
 #: Shares of an item's words that a document must hold in order: surely, and with the item's answer.
@@ -38,13 +36,34 @@ LEAST_WORDS = 8
 NEAR = LIKELY * (LEAST_WORDS / (2 * STEP)) ** 0.5
 #: Benchmark items that are sent to all tasks at once.
 ITEMS = 20_000
-PART_CHARS = 500_000
-CELLS = 4_000_000
+#: What is worked on at once: characters hashed, words of whole texts, and rows or products that stay in a core's cache.
+PART_CHARS, PART_WORDS, ROWS_AT_ONCE, CELLS = 500_000, 500_000, 512, 250_000
+#: Words that a task of the decomposition reads at least where there are many, as each one adds up a whole matrix.
+TASK_WORDS = 16_000_000
+#: Rows that such a matrix is cut into, to be added up by so many tasks.
+SUM_PARTS = 16
 
 
-def _parts(shingler: Shingler, found: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for i, j in chunks(found, PART_CHARS):
-        yield i, *shingler.words(found[i:j])
+def hashed(rows: DataFrame) -> DataFrame:
+    """``rows`` with the hashes of all ``words`` in order, little-endian unsigned 32-bit integers, in place of ``text``."""
+    others = [c for c in rows.columns if c != "text"]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("text").to_pylist()
+            for i, j in chunks(found, PART_CHARS):
+                words, bounds = word_hashes(found[i:j])
+                own = [words[a:b].tobytes() for a, b in zip(bounds.tolist(), bounds[1:].tolist(), strict=False)]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, j - i) for c in others), pa.array(own, pa.binary())], names=[*others, "words"])
+
+    return rows.select(*others, "text").mapInArrow(find, ", ".join([*(f"{c} {rows.schema[c].dataType.simpleString()}" for c in others), "words binary"]))
+
+
+def _parts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of texts with about ``PART_WORDS`` words: the first's place, all their words, and where each text's begin, with the end of the last."""
+    found = column.to_pylist()
+    for i, j in chunks(found, 4 * PART_WORDS):
+        yield i, np.frombuffer(b"".join(found[i:j]), "<u4"), np.cumsum([0, *map(len, found[i:j])]) // 4
 
 
 def _steps(bounds: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,74 +74,102 @@ def _steps(bounds: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     return bounds[owner] + within * step, owner
 
 
-def _term_weights(rows: DataFrame) -> np.ndarray:
-    """Inverse frequencies of all terms over all texts."""
-    words = rows.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word"))
-    counts = words.groupBy((F.crc32(F.col("word").cast("binary")) % TERMS).alias("term")).agg(F.count(F.lit(1)).alias("n"))
-    n = np.zeros(TERMS)
-    for row in counts.collect():  # a row for each of the TERMS terms at most
-        n[row.term] = row.n
-    return np.log((n.sum() + 2) / (n + 1)).astype(np.float32)
+def _places(starts: np.ndarray, ends: np.ndarray, count: int, none: int) -> np.ndarray:
+    """``count`` places from each start on, and ``none`` from its end on."""
+    at = starts[:, None] + np.arange(count)
+    return np.where(at < ends[:, None], at, none)
 
 
-def _spread(sample: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The product of the passages' matrix, transposed, with itself and ``basis``."""
-    shared = sample.sparkSession.sparkContext.broadcast((weights, basis))
+def _row_sums(table: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each row of ``at`` the sum of the table's rows at those places."""
+    found, at = np.empty((len(at), table.shape[1]), table.dtype), at.T.copy()
+    more = np.empty((ROWS_AT_ONCE, table.shape[1]), table.dtype)
+    for i in range(0, len(found), ROWS_AT_ONCE):
+        total = found[i : i + ROWS_AT_ONCE]
+        table.take(at[0, i : i + ROWS_AT_ONCE], axis=0, out=total, mode="clip")
+        for places in at[1:, i : i + ROWS_AT_ONCE]:
+            total += table.take(places, axis=0, out=more[: len(total)], mode="clip")
+    return found
+
+
+def _summed(rows: DataFrame, of_part: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, ...], kind: str) -> np.ndarray:
+    """The sum over all texts of ``of_part(words, bounds)``, an array of a fixed shape; tasks add up theirs as ``kind``."""
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (weights, basis), shingler = shared.value, Shingler()
-        total = np.zeros(basis.shape, np.float32)
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(shape, kind)
         for batch in batches:
-            for _, words, bounds in _parts(shingler, batch.column(0).to_pylist()):
-                if not len(words):
-                    continue
-                terms, (starts, _) = words % TERMS, _steps(bounds, 2 * STEP)
-                weight = weights[terms]
-                length = np.diff(np.append(starts, len(terms)))
-                weight /= np.repeat(np.sqrt(np.add.reduceat(weight**2, starts)), length)
-                latent = np.repeat(np.add.reduceat(basis[terms] * weight[:, None], starts), length, axis=0)
-                order = np.argsort(terms, kind="stable")
-                each, first = np.unique(terms[order], return_index=True)
-                total[each] += np.add.reduceat((latent * weight[:, None])[order], first)
-        rows = np.array_split(total, 16)
-        yield pa.RecordBatch.from_arrays([pa.array(range(16)), pa.array([r.tobytes() for r in rows])], names=["part", "sums"])
+            for _, words, bounds in _parts(batch.column(0)):
+                if len(words):
+                    found += of_part(words, bounds)
+        cut = [part.tobytes() for part in np.array_split(found, SUM_PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(SUM_PARTS)), pa.array(cut)], names=["part", "sums"])
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
-        sums = sum(np.frombuffer(s, np.float32).astype(np.float64) for s in frame["sums"])
+        sums = sum(np.frombuffer(s, kind).astype(np.float64) for s in frame["sums"])
         return pd.DataFrame({"part": frame["part"][:1], "sums": [sums.tobytes()]})
 
-    found = sample.mapInArrow(multiply, "part long, sums binary").groupBy("part").applyInPandas(add, "part long, sums binary")
-    parts = sorted((r.part, bytes(r.sums)) for r in found.collect())
-    return np.concatenate([np.frombuffer(s) for _, s in parts]).reshape(basis.shape)
+    found = rows.select("words").mapInArrow(total, "part long, sums binary").groupBy("part").applyInPandas(add, "part long, sums binary")
+    parts = sorted((r.part, bytes(r.sums)) for r in found.collect())  # SUM_PARTS rows
+    return np.concatenate([np.frombuffer(s) for _, s in parts]).reshape(shape)
+
+
+def _spread(rows: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The product of the matrix of all passages, transposed, with itself and ``basis``."""
+    nothing = np.zeros((1, DIMENSIONS), np.float32)
+    shared = rows.sparkSession.sparkContext.broadcast((np.append(weights, np.float32(0)), np.append(basis * weights[:, None], nothing, axis=0)))
+
+    def multiply(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        weights, weighted = shared.value
+        terms = (words % TERMS).astype(np.uint16)
+        starts, owner = _steps(bounds, 2 * STEP)
+        at = np.append(terms, np.uint16(TERMS))[_places(starts, bounds[owner + 1], 2 * STEP, len(terms))]
+        latent = _row_sums(weighted, at) / ((weights[at] ** 2).sum(axis=1, keepdims=True) + 1e-12)
+        # The passages of each term's words are summed in runs, and then the runs' sums, until a row for each term is left.
+        at = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(terms))))[np.argsort(terms, kind="stable")]
+        ends = np.cumsum(np.bincount(terms, minlength=TERMS))
+        while True:
+            runs, term = _steps(np.append(0, ends), 2 * STEP)
+            latent = _row_sums(np.append(latent, nothing, axis=0), np.append(at, len(latent))[_places(runs, ends[term], 2 * STEP, len(at))])
+            if len(np.unique(term)) == len(term):
+                break
+            at, ends = np.arange(len(term)), np.cumsum(np.bincount(term, minlength=TERMS))
+        found = np.zeros((TERMS, DIMENSIONS), np.float32)
+        found[term] = latent * weights[term, None]
+        return found
+
+    return _summed(rows, multiply, (TERMS, DIMENSIONS), "<f4")
 
 
 def latent_terms(rows: DataFrame, items: DataFrame) -> np.ndarray:
-    """The place of every term in the latent dimensions, weighted for sums over passages; the last row is for no term."""
-    weights = _term_weights(rows)
-    share = min(1.0, FIT_DOCUMENTS / max(1, rows.count()))
-    chosen = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = kept(rows.where(chosen).select("text").union(items.select("text")))
+    """The place of every term in the latent dimensions, weighted for sums over passages; the last row is for no term.
+
+    ``rows`` and ``items`` hold ``words``.  The decomposition covers the
+    passages of them all.  A random basis is turned towards the items first.
+    """
+    every = rows.select("words").union(items.select("words"))
+    counts = _summed(every, lambda words, _: np.bincount(words % TERMS, minlength=TERMS), (TERMS,), "<f8")
+    weights = np.log((counts.sum() + 2) / (counts + 1)).astype(np.float32)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    every = every.coalesce(cores * (1 + int(counts.sum()) // (cores * TASK_WORDS)))
     basis = np.random.default_rng(5).standard_normal((TERMS, DIMENSIONS)).astype(np.float32)
-    for _ in range(2):
-        basis = np.linalg.qr(_spread(sample, weights, basis))[0].astype(np.float32)
-    squares, turn = np.linalg.eigh(basis.T @ _spread(sample, weights, basis))
-    scale = np.sqrt(np.maximum(squares, squares.max(initial=0) * 1e-6 + 1e-12))
-    found = (weights[:, None] * (basis @ turn) / scale).astype(np.float32)
-    return np.concatenate([found, np.zeros((1, DIMENSIONS), np.float32)])
+    basis = np.linalg.qr(_spread(items, weights, basis) + 1e-3 * basis)[0].astype(np.float32)
+    # One product with all passages gives their leading dimensions and, against the basis, their sizes (Nystroem's method).
+    product = _spread(every, weights, basis)
+    sizes, turn = np.linalg.eigh(basis.T @ product)
+    sizes = np.maximum(sizes, sizes.max(initial=0) * 1e-6 + 1e-12)
+    found, scale, _ = np.linalg.svd(product @ (turn / np.sqrt(sizes)), full_matrices=False)
+    scale = np.maximum(scale, scale.max(initial=0) * 1e-3 + 1e-6)
+    return np.append(weights[:, None] * found / scale, np.zeros((1, DIMENSIONS)), axis=0).astype(np.float32)
 
 
 def passages(latent: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unit vectors of all passages, where they begin, and whose they are."""
     starts, owner = _steps(bounds, STEP)
-    if not len(starts):
-        return np.zeros((0, DIMENSIONS), np.float32), starts, owner
-    terms = np.append(words % TERMS, np.full(STEP, TERMS, np.uint32))
-    found = latent[terms[starts]]
-    for k in range(1, STEP):
-        found += latent[np.where(starts + k < bounds[owner + 1], terms[starts + k], TERMS)]
+    terms = np.append(words % TERMS, np.uint32(TERMS)).astype(np.int64)
+    found = _row_sums(latent, terms[_places(starts, bounds[owner + 1], STEP, len(words))])
     goes_on = owner[1:] == owner[:-1]
-    found[:-1][goes_on] += found[1:][goes_on]
-    found /= np.sqrt((found**2).sum(axis=1, keepdims=True)) + 1e-12
+    found[:-1] += found[1:] * goes_on[:, None]
+    found /= np.sqrt(np.einsum("ij,ij->i", found, found))[:, None] + 1e-12
     return found, starts, owner
 
 
@@ -164,9 +211,8 @@ def answer(text: str) -> str:
 def index_items(rows: list[tuple], latent: np.ndarray) -> tuple:
     """Items, and the vector, item and first word of each of their passages."""
     rows = sorted(rows, key=str)
-    shingler = Shingler()
-    words, bounds = shingler.words([text for _, text in rows])
-    answers, ends = shingler.words([answer(text) for _, text in rows])
+    words, bounds = word_hashes([text for _, text in rows])
+    answers, ends = word_hashes([answer(text) for _, text in rows])
     items = [Item(name, words[a:b].tolist(), answers[c:d].tolist())
              for (name, _), a, b, c, d in zip(rows, bounds, bounds[1:], ends, ends[1:], strict=False)]
     # A passage at every step, and the last whole one.
@@ -192,7 +238,7 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 def short_items(rows: list[tuple]) -> dict[int, dict[int, list[int]]]:
     """By number of words, the items under ``LEAST_WORDS`` words, as their places among the indexed ones by the hash of their words."""
-    words, bounds = Shingler().words([text for _, text in sorted(rows, key=str)])
+    words, bounds = word_hashes([text for _, text in sorted(rows, key=str)])
     found: dict[int, dict[int, list[int]]] = {}
     for item, (start, end) in enumerate(zip(bounds.tolist(), bounds[1:].tolist(), strict=False)):
         if 0 < end - start < LEAST_WORDS:
@@ -222,33 +268,41 @@ def _share_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     shared = np.zeros(a.shape, bool)
     for word in b:
         shared |= a == word
-    return (shared & (a > 0)).sum(axis=0) >= SHARED_WORDS
+    return (shared & (a > 0)).sum(axis=0, dtype=np.uint8) >= SHARED_WORDS
 
 
 def _near(vectors: np.ndarray, words: np.ndarray, others: np.ndarray, other_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of passages that are close and have enough words in common."""
-    size = max(1, CELLS // max(1, others.shape[1]))
+    count = max(1, others.shape[1])
+    size = max(64, CELLS // count)
+    cosines, close = np.empty((size, others.shape[1]), np.float32), np.empty((size, others.shape[1]), bool)
     found = [(np.zeros(0, int),) * 2]
+    # Halves of hashes settle most pairs; 0 still means no word.
+    half, other_half = (np.where(w > 0, w | 1, 0).astype(np.uint16) for w in (words, other_words))
     for i in range(0, len(vectors), size):
-        near, other = np.nonzero(vectors[i : i + size] @ others >= NEAR)
+        rows = min(size, len(vectors) - i)
+        np.greater_equal(np.matmul(vectors[i : i + size], others, out=cosines[:rows]), NEAR, out=close[:rows])
+        near, other = np.divmod(np.flatnonzero(close[:rows]), count)
         near += i
         for j in range(0, len(near), 8192):
             a, b = near[j : j + 8192], other[j : j + 8192]
+            alike = _share_words(half[a], other_half[b])
+            a, b = a[alike], b[alike]
             alike = _share_words(words[a], other_words[b])
             found.append((a[alike], b[alike]))
     return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
 
 def search(rows: DataFrame, latent: np.ndarray, items: list[tuple], item_type: str) -> DataFrame:
-    """``rows`` that hold one of the items, with their ids and the largest share held."""
+    """``rows`` whose ``words`` hold one of the items, with their ids and the largest share held."""
     context = rows.sparkSession.sparkContext
     shared = context.broadcast((latent, index_items(items, latent), short_items(items)))  # TERMS terms and ITEMS items at most
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (latent, (items, others, item_of, first_word, item_words), short), shingler = shared.value, Shingler()
+        latent, (items, others, item_of, first_word, item_words), short = shared.value
         for batch in batches:
             held: dict[int, dict[int, float]] = {}
-            for i, words, bounds in _parts(shingler, batch.column("text").to_pylist()):
+            for i, words, bounds in _parts(batch.column("words")):
                 for text, item in held_word_for_word(short, words, bounds):
                     held.setdefault(i + text, {})[item] = 1.0
                 vectors, starts, owner = passages(latent, words, bounds)
@@ -273,7 +327,7 @@ def search(rows: DataFrame, latent: np.ndarray, items: list[tuple], item_type: s
 
     kind = to_arrow_type(rows.sparkSession.createDataFrame([], f"x {item_type}").schema["x"].dataType)
     doc_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.select("doc_id", "text_key", "text").mapInArrow(find, f"doc_id {doc_type}, text_key long, item_ids array<{item_type}>, share double")
+    return rows.select("doc_id", "text_key", "words").mapInArrow(find, f"doc_id {doc_type}, text_key long, item_ids array<{item_type}>, share double")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -287,9 +341,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     blocks of items, and then a document has a row for each block that it
     holds items of.
     """
-    rows = texts(docs).withColumn("text_key", F.xxhash64("text"))
+    rows = kept(hashed(texts(docs).withColumn("text_key", F.xxhash64("text"))))
     items = benchmark.select("item_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    latent = latent_terms(rows, items)
+    latent = latent_terms(rows, kept(hashed(items.select("text"))))
     blocks = 1 + items.count() * 5 // (4 * ITEMS)
     kind = items.schema["item_id"].dataType.simpleString()
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
