@@ -59,3 +59,29 @@ def test_ten_best_products_not_bought_yet(met, vectors):
 
 def test_nothing_met_gives_no_vectors(met):
     assert recommendations.taste_vectors(met.limit(0)).count() == 0
+
+
+class Counted(np.ndarray):
+    """Vectors that count the products they are multiplied with."""
+
+    scored = 0
+
+    def __matmul__(self, other):
+        Counted.scored += len(self) * other.shape[1]
+        return np.asarray(self) @ np.asarray(other)
+
+
+def test_best_products_without_scoring_all():
+    draw = np.random.default_rng(4)
+    tastes = draw.standard_normal((60, 10))
+    liked = draw.standard_normal((20_000, 10)) * (1 + np.arange(20_000))[:, None] ** -0.7
+    liked = liked[np.argsort(-np.linalg.norm(liked, axis=1), kind="stable")]
+    liked[5] = liked[4]  # a tie
+    numbers = draw.permutation(len(liked))
+    bought = [None if k % 3 else numbers[: k % 7].tolist() + [10**6] for k in range(60)]
+    customer, place, _ = recommendations.best_products(tastes.view(Counted), bought, np.full(60, -np.inf), numbers, liked, 10)
+    for k, taste in enumerate(tastes):
+        liking = (liked @ taste).round(12)
+        left = [p for p in np.lexsort((numbers, -liking)) if numbers[p] not in (bought[k] or ())][:10]
+        assert place[customer == k].tolist() == left
+    assert 0 < Counted.scored < 0.1 * len(tastes) * len(liked)
