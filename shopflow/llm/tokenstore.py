@@ -20,7 +20,8 @@ from shopflow.llm.packing import with_end
 from shopflow.llm.tokens import chunks, default_vocabulary, word_tokenizer
 
 END_ID = 1
-#: About this many characters of text go to one segment; a longer document has one of its own.
+#: About this many characters of text go to one segment; a longer document is not cut.  A last
+#: segment of less than half of that joins the one before it, as few blocks take nearly as long to code as many.
 SEGMENT_CHARS = 10_000_000
 
 SEGMENT = "part int, segment int, doc_ids array<{id}>, lengths array<int>, n_tokens long, sizes array<int>, blocks binary, checks array<long>"
@@ -54,17 +55,22 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str) -> None:
         return pa.RecordBatch.from_arrays([pa.array([row[k]], t) for k, t in types.items()], names=list(types))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, held, chars, number = word_tokenizer(vocabulary), [], 0, 0
+        tokenizer, full, held, chars, number = word_tokenizer(vocabulary), [], [], 0, 0
         for batch in batches:
             found = batch.column(1).to_pylist()
             for i, j in chunks(found):
                 held.append((batch.column(0).slice(i, j - i), *with_end(*tokenizer.encode(found[i:j]), END_ID)))
                 chars += sum(map(len, found[i:j]))
                 if chars >= SEGMENT_CHARS:
-                    yield segment(number, held)
-                    held, chars, number = [], 0, number + 1
-        if held:
-            yield segment(number, held)
+                    if full:
+                        yield segment(number, full)
+                        number += 1
+                    full, held, chars = held, [], 0
+        if chars < SEGMENT_CHARS // 2:
+            full, held = full + held, []
+        for last in filter(None, (full, held)):
+            yield segment(number, last)
+            number += 1
 
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(code, schema).write.option("compression", "none").parquet(path)

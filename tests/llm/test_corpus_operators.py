@@ -312,6 +312,24 @@ def test_stored_ids_are_the_tokenizers(spark, odd, scratch_dir):
         assert np.frombuffer(bytes(row.ids), np.uint32).tolist() == want
 
 
+@pytest.mark.parametrize("count,segments", [(3, [3]), (13, [13]), (17, [10, 7]), (23, [10, 13])])
+def test_a_short_last_segment_joins_the_one_before(spark, scratch_dir, monkeypatch, count, segments):
+    monkeypatch.setattr(tokenstore, "SEGMENT_CHARS", 1000)
+    monkeypatch.setattr(tokenstore, "chunks", lambda texts: [(k, k + 1) for k in range(len(texts))])
+    tokenstore.write_tokens(table(spark, ["a" * 100] * count), f"{scratch_dir}/tokens", default_vocabulary())
+    rows = spark.read.parquet(f"{scratch_dir}/tokens").orderBy("part", "segment").collect()
+    assert [len(r.doc_ids) for r in rows] == segments
+    assert tokenstore.read_tokens(spark, f"{scratch_dir}/tokens").count() == count
+
+
+def test_a_damaged_block_leaves_the_others_whole():
+    # The damaged bytes are made up for the test.
+    ids = np.random.default_rng(2).integers(0, 49152, 9000).astype(np.uint32)
+    data, sizes = rangecoder.encode(ids)
+    found = rangecoder.decode(b"\xff" * 200 + data[200:], sizes, len(ids))
+    assert (found[:2048] != ids[:2048]).any() and (found[2048:] == ids[2048:]).all()
+
+
 def test_a_damaged_block_is_named(spark, odd, scratch_dir):
     tokenstore.write_tokens(odd, f"{scratch_dir}/tokens", default_vocabulary())
     segments = spark.read.parquet(f"{scratch_dir}/tokens")
